@@ -9,7 +9,7 @@ table (which runs in a single task), the items are range-partitioned and
 sorted within partitions, every row takes its position inside its partition
 from ``monotonically_increasing_id``, and each partition's offset comes from
 a running sum over the per-partition counts: one small row per partition,
-joined back by broadcast. The ranked rows are checkpointed first so the
+joined back by broadcast. The ranked rows are written to the shared folder first so the
 positions and the counts are read from the same materialised partitions.
 """
 
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from atmpulse.session import materialize
+
 _LOCAL_BITS = 33
 
 
@@ -28,7 +30,7 @@ def global_positions(items: DataFrame, order_col: str, partitions: int | None =
     ranked = (items.repartitionByRange(parts, F.col(order_col))
                    .sortWithinPartitions(order_col)
                    .withColumn("_mid", F.monotonically_increasing_id()))
-    ranked = ranked.checkpoint(eager=True)
+    ranked = materialize(ranked, "chunk-positions")
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid") - F.shiftleft(part, _LOCAL_BITS)
     counts = ranked.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

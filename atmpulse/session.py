@@ -11,7 +11,7 @@ import os
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,3 +44,16 @@ def run_dir(spark: SparkSession, source_dir: str, job: str) -> str:
 def strip_scheme(path: str) -> str:
     """Local path of a ``file:`` URI, or the path itself."""
     return path[5:] if path.startswith("file:") else path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Cuts the lineage of a result that later steps read more than once, so it
+    is computed a single time and survives the loss of an executor. Each
+    call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "atmpulse-stage", f"{_slug(name)}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
