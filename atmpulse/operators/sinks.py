@@ -31,12 +31,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Parquet table."""
+    """True when ``path`` holds a written Parquet table (data files or partitions).
+
+    A plain write leaves a ``_SUCCESS`` marker; a dynamic partition overwrite
+    leaves only partition folders, so either counts.
+    """
     fs, hpath = _hadoop_path(spark, path)
     if not fs.exists(hpath):
         return False
-    marker = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return bool(fs.exists(marker))
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name == "_SUCCESS" or not (name.startswith("_") or name.startswith(".")):
+            return True
+    return False
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
