@@ -38,3 +38,23 @@ def with_labels(df: DataFrame) -> DataFrame:
     return (df.withColumn("trx_date", floor_to_bucket("tanggal"))
               .withColumn("trx_day", F.to_date("tanggal"))
               .withColumn("is_success", classify_outcome("responcode")))
+
+
+def clean_transactions(spark: SparkSession, clean_path: str, columns: Sequence[str],
+                       first_day=None, last_day=None, exclude_days: Sequence = ()) -> DataFrame:
+    """Rows of the clean table that ``ingest_atm_trx`` writes, for a range of days.
+
+    That table already holds one first copy per transaction with a time and
+    a message type, partitioned by ``trx_day``, so the day filters prune
+    whole partitions and no deduplication is needed. It lacks only the rows
+    the load quarantines (no time or no message type), which no
+    message-type-filtered rollup counts.
+    """
+    df = spark.read.parquet(clean_path)
+    if first_day is not None:
+        df = df.where(F.col("trx_day") >= F.lit(first_day))
+    if last_day is not None:
+        df = df.where(F.col("trx_day") <= F.lit(last_day))
+    if exclude_days:
+        df = df.where(~F.col("trx_day").isin(list(exclude_days)))
+    return df.select("trx_id", *[c for c in columns if c != "trx_id"])

@@ -20,7 +20,7 @@ from atmpulse.functions.buckets import RunWindow
 from atmpulse.operators.rollup import TRX_COLUMNS, rollup_30m
 from atmpulse.operators.sinks import (overwrite_table, read_or_empty,
                                       read_table, replace_snapshot, upsert)
-from atmpulse.plans.common import transactions
+from atmpulse.plans.common import clean_transactions, transactions
 from atmpulse.plans.forecast import forecast_jobs
 from atmpulse.plans.jobs import MAX_JOBS, active_jobs, history_rollup, job_series
 from atmpulse.plans.rollups import (SNAPSHOT_TABLE, STOPGAP_TABLE,
@@ -57,20 +57,39 @@ def publish_forecasts(spark: SparkSession, store_path: str, new_rows: DataFrame)
     return read_table(spark, store_path, FORECAST_STORE)
 
 
+def covered_days(summary: DataFrame, isocode: int = 210, max_days: int = 100_000) -> list:
+    """Days the long-term summary covers (one small row per day reaches the driver)."""
+    days = [r[0] for r in summary.where(F.col("isocode") == F.lit(isocode))
+                                 .select(F.to_date("trx_date").alias("d")).distinct()
+                                 .limit(max_days + 1).collect()]
+    if len(days) > max_days:
+        raise ValueError(f"summary covers more than {max_days} days")
+    return sorted(days)
+
+
 def refresh_cycle(spark: SparkSession, source_dir: str, tables_dir: str, store_path: str,
-                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                  as_of: str = DEFAULT_AS_OF, clean_path: str | None = None) -> DataFrame:
     """One full run at ``as_of``; returns the forecast store afterwards.
 
-    The job table is read once. The first copies of the log are
+    The job table is read once. The coverage counts are taken before the
+    backfill. Without ``clean_path`` the first copies of the raw log are
     materialised once and shared by the snapshot, the backfill and the
-    forecast history. The coverage counts are taken before the backfill.
+    forecast history. With ``clean_path`` (the day-partitioned table of
+    ``ingest_atm_trx``) only the days no summary covers are read, up to
+    today, so a cycle reads a few partitions instead of the whole log.
     """
     window = RunWindow(as_of)
     job_table = materialize(load_table(spark, source_dir, "prediction_jobs"), "job-table")
     if job_table.count() > MAX_JOBS:
         raise ValueError(f"more than {MAX_JOBS} job rows")
-    trx = materialize(transactions(spark, source_dir, TRX_COLUMNS), "first-copies")
     summary = load_table(spark, source_dir, "summary_30m")
+    if clean_path is not None:
+        # Today and yesterday are always read: the snapshot and the backfill need them.
+        covered = [d for d in covered_days(summary) if d < window.previous_day.date()]
+        trx = materialize(clean_transactions(spark, clean_path, TRX_COLUMNS, last_day=window.day_start.date(),
+                                             exclude_days=covered), "first-copies")
+    else:
+        trx = materialize(transactions(spark, source_dir, TRX_COLUMNS), "first-copies")
 
     replace_snapshot(rollup_30m(intraday_rows(trx, window)), os.path.join(tables_dir, SNAPSHOT_TABLE))
 

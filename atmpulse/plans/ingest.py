@@ -149,7 +149,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
                      F.lit("missing_term"))
                .when(~amount_ok, F.lit("bad_amount")))
     cents = F.try_variant_get(amount, "$", "decimal(38,0)")
-    return parsed.select(
+    # The row is built as one struct and unpacked with a generator, so a
+    # later filter on ``reject_reason`` stays above it: pushed below, the
+    # optimizer would substitute the whole validation, JSON parse included,
+    # into the filter once per reference.
+    return parsed.select(F.inline(F.array(F.struct(
         "msg_id",
         tanggal.alias("tanggal"),
         F.try_variant_get(term, "$", "string").alias("terminal_id"),
@@ -160,7 +164,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         _text(d, '$.de["11"]').alias("stan"),
         _text(d, '$.de["37"]').alias("rrn"),
         "received_at",
-        reason.alias("reject_reason"))
+        reason.alias("reject_reason")))))
 
 
 def run_ingest_switch_messages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ from atmpulse.operators.settings import lookup_settings
 from atmpulse.operators.sinks import (append_rows, overwrite_table, read_or_empty, read_table,
                                       replace_partitions, replace_snapshot,
                                       table_exists)
-from atmpulse.plans.common import transactions
-from atmpulse.session import run_dir
+from atmpulse.plans.common import clean_transactions, transactions
+from atmpulse.session import materialize, run_dir
 from atmpulse.sources.tables import ROLLUP, load_table
 
 # Tables the jobs maintain, relative to a tables folder.
@@ -130,16 +130,23 @@ def run_rollup_30m(spark: SparkSession, source_dir: str,
 
 
 def run_intraday_snapshot(spark: SparkSession, source_dir: str,
-                          as_of: str = DEFAULT_AS_OF, tables_dir: str | None = None) -> DataFrame:
+                          as_of: str = DEFAULT_AS_OF, tables_dir: str | None = None,
+                          clean_path: str | None = None) -> DataFrame:
     """Roll today up to the cutoff and replace the realtime snapshot with it.
 
     An empty result keeps the previous snapshot. Returns today's rows in
-    bucket order.
+    bucket order. With ``clean_path`` (the table ``ingest_atm_trx`` writes)
+    only today's partition is read; otherwise the raw log is deduplicated.
     """
     window = RunWindow(as_of)
     tables_dir = tables_dir or run_dir(spark, source_dir, "intraday_snapshot")
     path = os.path.join(tables_dir, SNAPSHOT_TABLE)
-    rows = rollup_30m(intraday_rows(transactions(spark, source_dir, TRX_COLUMNS), window))
+    if clean_path is not None:
+        today = window.day_start.date()
+        trx = clean_transactions(spark, clean_path, TRX_COLUMNS, today, today)
+    else:
+        trx = transactions(spark, source_dir, TRX_COLUMNS)
+    rows = rollup_30m(intraday_rows(trx, window))
     written = replace_snapshot(rows, path)
     if written == 0:
         return rows.orderBy("trx_date")
@@ -178,10 +185,15 @@ def backfill_previous_day(spark: SparkSession, trx: DataFrame, summary: DataFram
 
 
 def run_backfill_previous_day(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
-                              tables_dir: str | None = None) -> DataFrame:
+                              tables_dir: str | None = None, clean_path: str | None = None) -> DataFrame:
     window = RunWindow(as_of)
     tables_dir = tables_dir or run_dir(spark, source_dir, "backfill_previous_day")
-    return backfill_previous_day(spark, transactions(spark, source_dir, TRX_COLUMNS),
+    if clean_path is not None:
+        yesterday = window.previous_day.date()
+        trx = clean_transactions(spark, clean_path, TRX_COLUMNS, yesterday, yesterday)
+    else:
+        trx = transactions(spark, source_dir, TRX_COLUMNS)
+    return backfill_previous_day(spark, trx,
                                  load_table(spark, source_dir, "summary_30m"),
                                  os.path.join(tables_dir, STOPGAP_TABLE), window)
 
@@ -194,36 +206,41 @@ def summary_days_rollup(trx: DataFrame, first_day, last_day) -> DataFrame:
 
 def replace_summary_days(spark: SparkSession, summary_path: str, trx: DataFrame,
                          first_day, last_day) -> DataFrame:
-    """Rebuild the summary days ``first_day..last_day`` from the log, day by day.
-
-    The summary is partitioned by ``trx_day``; each day is rolled up and its
-    partition overwritten on its own, so a stop midway leaves finished days
-    done and a rerun redoes the rest without duplicates. Days without rows
-    are cleared. Returns the rows now held for the range.
+    """Rebuild the summary days ``first_day..last_day`` from the log.
+
+    The summary is partitioned by ``trx_day``. The range is rolled up in one
+    pass over the log (materialised in the shared folder), and each day's
+    partition is then replaced by a dynamic partition overwrite, so other
+    days stay as they are. A stop midway leaves every day either old or
+    rebuilt, and a rerun rebuilds the range again without duplicates. Days
+    the log has nothing for are cleared. Returns the rows now held for the
+    range.
     """
     first, last = parse_day(first_day), parse_day(last_day)
-    day = first
-    while day <= last:
-        rows = summary_days_rollup(trx, day, day).withColumn("trx_day", F.to_date("trx_date"))
-        if rows.isEmpty():
-            _clear_summary_day(spark, summary_path, day)
-        else:
-            replace_partitions(rows, summary_path, "trx_day")
-        day += _dt.timedelta(days=1)
+    rows = materialize(summary_days_rollup(trx, first, last).withColumn("trx_day", F.to_date("trx_date")),
+                       "summary-days")
+    span = (last - first).days + 1
+    filled = {r[0] for r in rows.select("trx_day").distinct().collect()}
+    empty = [first + _dt.timedelta(days=i) for i in range(span)
+             if first + _dt.timedelta(days=i) not in filled]
+    if empty:
+        _clear_summary_days(spark, summary_path, empty)
+    if filled:
+        replace_partitions(rows, summary_path, "trx_day")
     held = read_table(spark, summary_path)
     return (held.where((F.col("trx_day") >= F.lit(first)) & (F.col("trx_day") <= F.lit(last)))
                 .select(*ROLLUP_COLUMNS))
 
 
-def _clear_summary_day(spark: SparkSession, summary_path: str, day: _dt.date) -> None:
-    """Drop the rows of ``day`` from the summary (a day the log has nothing for).
+def _clear_summary_days(spark: SparkSession, summary_path: str, days: list) -> None:
+    """Drop the rows of ``days`` from the summary (days the log has nothing for).
 
-    Rare, so the table is simply rewritten without that day.
+    Rare, so the table is simply rewritten without those days.
     """
     held = read_table(spark, summary_path)
-    if held.where(F.col("trx_day") == F.lit(day)).isEmpty():
+    if held.where(F.col("trx_day").isin(days)).isEmpty():
         return
-    overwrite_table(held.where(F.col("trx_day") != F.lit(day)), summary_path, ["trx_day"])
+    overwrite_table(held.where(~F.col("trx_day").isin(days)), summary_path, ["trx_day"])
 
 
 def seed_summary(spark: SparkSession, summary: DataFrame, summary_path: str) -> None:
