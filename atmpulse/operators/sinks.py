@@ -127,19 +127,15 @@ def replace_snapshot(df: DataFrame, path: str) -> int:
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite only the partitions of ``path`` that ``df`` has rows for.
 
-    Other partitions are left as they are. ``df`` may read the table itself:
-    it is staged first.
+    Other partitions are left as they are. A dynamic partition overwrite
+    writes every new file to a staging folder of the job and moves whole
+    partitions into place only when all tasks have finished, so ``df`` may
+    read the partitions it replaces (a retried task still finds the old
+    files).
     """
-    spark = df.sparkSession
-    staging = _staging_path(path)
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    try:
-        staged = spark.read.parquet(staging).select(*df.columns)
-        (staged.write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic")
-               .partitionBy(partition_col).parquet(path))
-    finally:
-        _remove_own(spark, staging)
+    (df.write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
+       .partitionBy(partition_col).parquet(path))
 
 
 def null_safe_equal(left: DataFrame, right: DataFrame, keys: Sequence[str]):
