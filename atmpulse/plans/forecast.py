@@ -346,6 +346,35 @@ def run_forecast_jobs(spark: SparkSession, source_dir: str, as_of: str = DEFAULT
     return rows
 
 
+def forecast_intervals(models: DataFrame, points: list[_dt.datetime], z: float = 1.96) -> DataFrame:
+    """Point forecasts with a band of ``z`` noise standard deviations.
+
+    The band reflects the fitted observation noise only (not trend or
+    seasonality uncertainty); a constant series has a zero-width band.
+    """
+    point = predict_models(models, points)
+    noise = models.select(*KEY, (F.coalesce("sigma", F.lit(0.0)) * F.col("y_scale")).alias("_sd"))
+    return (point.join(F.broadcast(noise), KEY)
+                 .select(*KEY, "ds", "yhat",
+                         (F.col("yhat") - F.lit(float(z)) * F.col("_sd")).alias("yhat_lower"),
+                         (F.col("yhat") + F.lit(float(z)) * F.col("_sd")).alias("yhat_upper")))
+
+
+def run_forecast_intervals(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                           z: float = 1.96) -> DataFrame:
+    """Forecast bands per job series on the grid, for comparing actuals with an interval."""
+    window = RunWindow(as_of)
+    series, _ = history_and_jobs(spark, source_dir, window)
+    return forecast_intervals(materialize(fit_models(series), "forecast-models"), grid_points(window), z)
+
+
+def run_series_status(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Status of every active job's series: ok, constant, too_few_points, failed or empty."""
+    window = RunWindow(as_of)
+    series, jobs = history_and_jobs(spark, source_dir, window)
+    return series_status(jobs, materialize(fit_models(series), "forecast-models"))
+
+
 def run_forecast_backtest(spark: SparkSession, source_dir: str, day: str = "2026-02-28") -> DataFrame:
     """Fit on the history before ``day``, forecast the whole day, score against it.
 

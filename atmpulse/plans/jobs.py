@@ -37,6 +37,10 @@ _NAME = r"""['"]([^'"]*)['"]"""
 # configuration, and it is broadcast to every task of the history scan.
 MAX_JOBS = 100_000
 
+# Stored templates run one query each; beyond this many active jobs use
+# ``job_history``, which serves every job from one plan.
+MAX_TEMPLATED_JOBS = 1_000
+
 
 def parse_jobs(jobs: DataFrame) -> DataFrame:
     """One row per job with its status and parsed measure list."""
@@ -168,9 +172,9 @@ def run_templated_history(spark: SparkSession, source_dir: str, as_of: str = DEF
     window = RunWindow(as_of)
     job_rows = (active_jobs(load_table(spark, source_dir, "prediction_jobs"))
                 .join(load_table(spark, source_dir, "prediction_jobs").select("job_id", "query"), "job_id")
-                .limit(MAX_JOBS + 1).collect())
-    if len(job_rows) > MAX_JOBS:
-        raise ValueError(f"more than {MAX_JOBS} active jobs")
+                .limit(MAX_TEMPLATED_JOBS + 1).collect())
+    if len(job_rows) > MAX_TEMPLATED_JOBS:
+        raise ValueError(f"more than {MAX_TEMPLATED_JOBS} active jobs for templated history")
     load_table(spark, source_dir, "summary_30m").createOrReplaceTempView("summary_30m")
     materialize(raw_rollup(spark, source_dir), "raw-rollup").createOrReplaceTempView("trx_rollup_30m")
     jobs = [r.asDict() for r in job_rows]
