@@ -75,3 +75,42 @@ def sanitize_values(df: DataFrame, time_columns: Sequence[str], text_columns: Se
         else:
             cols.append(F.col(name))
     return df.select(*cols)
+
+
+def sanitize_for_load(df: DataFrame, max_chars: int = 50) -> DataFrame:
+    """Apply the narrow-target load rules to every column, chosen by its type.
+
+    * times: whole seconds, NULL outside the target's range; dates: NULL
+      outside the range;
+    * text: the first ``max_chars`` characters;
+    * floating point: NaN becomes 0 and an infinity NULL;
+    * booleans: the text ``True`` / ``False``; intervals: their text;
+    * arrays, maps and structs: JSON text, uncut;
+    * everything else (integers, decimals, binary) unchanged. NULL stays NULL.
+    """
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        t = field.dataType
+        if isinstance(t, T.TimestampNTZType):
+            out = loadable_time(c)
+        elif isinstance(t, T.TimestampType):
+            out = loadable_time(c.cast("timestamp_ntz")).cast("timestamp")
+        elif isinstance(t, T.DateType):
+            lo = F.lit(MIN_LOADABLE_TIME[:10]).cast("date")
+            hi = F.lit(MAX_LOADABLE_TIME[:10]).cast("date")
+            out = F.when((c >= lo) & (c <= hi), c)
+        elif isinstance(t, T.StringType):
+            out = cut_text(c, max_chars)
+        elif isinstance(t, (T.DoubleType, T.FloatType)):
+            out = F.when(F.isnan(c), F.lit(0.0)).when(F.abs(c) == F.lit(float("inf")), F.lit(None)).otherwise(c)
+        elif isinstance(t, T.BooleanType):
+            out = F.when(c, F.lit("True")).when(~c, F.lit("False"))
+        elif isinstance(t, (T.DayTimeIntervalType, T.YearMonthIntervalType)):
+            out = c.cast("string")
+        elif isinstance(t, (T.ArrayType, T.MapType, T.StructType)):
+            out = F.to_json(c)
+        else:
+            out = c
+        cols.append(out.alias(field.name))
+    return df.select(*cols)

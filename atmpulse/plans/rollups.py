@@ -147,7 +147,7 @@ def run_intraday_snapshot(spark: SparkSession, source_dir: str,
     else:
         trx = transactions(spark, source_dir, TRX_COLUMNS)
     rows = rollup_30m(intraday_rows(trx, window))
-    written = replace_snapshot(rows, path)
+    written = replace_snapshot(rows.sortWithinPartitions("trx_date"), path)
     if written == 0:
         return rows.orderBy("trx_date")
     return read_table(spark, path, ROLLUP).orderBy("trx_date")

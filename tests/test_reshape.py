@@ -157,3 +157,18 @@ def test_sql_script_returns_last_result(spark):
     from atmpulse.sources.sql import run_script
     out = run_script(spark, "CREATE OR REPLACE TEMPORARY VIEW t1 AS SELECT 1 AS a; SELECT a + 1 AS b FROM t1")
     assert [tuple(r) for r in out.collect()] == [(2,)]
+
+
+def test_sanitize_for_load_by_type(spark):
+    from atmpulse.operators.conform import sanitize_for_load
+    rows = spark.sql(
+        "SELECT double('NaN') AS d, CAST(NULL AS DOUBLE) AS dn, double('Infinity') AS di, true AS b, "
+        "INTERVAL '1 02:03:04' DAY TO SECOND AS i, array('a', 'b') AS arr, named_struct('k', 1) AS st, "
+        "timestamp_ntz'2024-01-30 14:47:13.999' AS t, DATE'1700-01-01' AS old_day, repeat('x', 60) AS s, "
+        "CAST(7 AS BIGINT) AS n")
+    r = sanitize_for_load(rows).first()
+    assert r["d"] == 0.0 and r["dn"] is None and r["di"] is None and r["b"] == "True"
+    assert r["i"] == "INTERVAL '1 02:03:04' DAY TO SECOND"
+    assert r["arr"] == '["a","b"]' and r["st"] == '{"k":1}'
+    assert str(r["t"]) == "2024-01-30 14:47:13" and r["old_day"] is None
+    assert r["s"] == "x" * 50 and r["n"] == 7
