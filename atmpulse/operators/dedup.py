@@ -4,10 +4,13 @@ The switch log holds exact repeats and re-sent copies of a transaction (same
 ``trx_id``, later ``ingested_at``). Every count is made over the *first copy*
 of each ``trx_id``: the one with the earliest ``ingested_at``.
 
-The rank is a ``row_number`` window keyed by the id, so Spark shuffles rows by
-``trx_id`` (near-unique, so no hot key) and drops later copies on the map side
-already (the optimizer turns ``row_number() = 1`` into a per-partition group
-limit before the shuffle). Callers pass the columns they need so only those
+The first copy is ``min(struct(ingested_at, ...))`` per id: structs compare
+field by field, so the minimum is the earliest copy, and equal arrival times
+(exact repeats by contract) are settled by the remaining fields, never by
+file order. The aggregate is partial: every map task keeps one row per id
+before the shuffle, so an id repeated any number of times (even a third of
+the log) reaches the shuffle once per task, and ids are near-unique, so no
+reducer gets a hot key. Callers pass the columns they need so only those
 travel through the shuffle.
 """
 
@@ -15,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,27 +27,12 @@ def first_copies(df: DataFrame, columns: Sequence[str] | None = None,
     """One row per ``key``: the copy with the smallest ``order``.
 
     ``columns`` limits the output (and the shuffled data) to those columns;
-    the key is always kept. Ties in ``order`` are copies by contract, and are
-    broken on the remaining columns so the result never depends on file order.
+    the key is always kept, first.
     """
     if columns is None:
-        columns = [c for c in df.columns]
-    keep = [key] + [c for c in columns if c != key]
-    tie_break = [c for c in keep if c not in (key, order)]
-    needed = list(dict.fromkeys(keep + [order]))
-    w = Window.partitionBy(key).orderBy(
-        F.col(order).asc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_break])
-    return (df.select(*needed)
-              .withColumn("_copy_rank", F.row_number().over(w))
-              .where(F.col("_copy_rank") == 1)
-              .select(*keep))
-
-
-def first_copies_by_id(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``key`` when rows sharing it are identical (exact repeats).
-
-    Used for feeds whose repeats are byte-for-byte copies, where any copy will
-    do; the hash aggregate keeps it map-side combinable.
-    """
-    cols = list(columns) if columns is not None else list(df.columns)
-    return df.select(*cols).dropDuplicates([key])
+        columns = list(df.columns)
+    keep = [c for c in columns if c != key]
+    fields = [order] + [c for c in keep if c != order]
+    first = F.min(F.struct(*[F.col(c) for c in fields])).alias("_first")
+    return (df.groupBy(key).agg(first)
+              .select(key, *[F.col(f"_first.{c}").alias(c) for c in keep]))

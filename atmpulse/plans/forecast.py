@@ -368,6 +368,35 @@ def run_forecast_intervals(spark: SparkSession, source_dir: str, as_of: str = DE
     return forecast_intervals(materialize(fit_models(series), "forecast-models"), grid_points(window), z)
 
 
+def run_interval_anomaly_flags(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                               z: float = 1.96, measure: str = "total_trx") -> DataFrame:
+    """Today's buckets before the cutoff, actual volume per job against its forecast band.
+
+    The band comes from models fitted on the history before the run (the
+    same series ``forecast_jobs`` uses). ``flag`` is 'high' above the band,
+    'low' below it, 'ok' inside, NULL where the series has no forecast.
+    """
+    window = RunWindow(as_of)
+    raw = materialize(raw_rollup(spark, source_dir), "raw-rollup")
+    series, jobs = history_and_jobs(spark, source_dir, window, raw=raw)
+    models = materialize(fit_models(series.where(F.col("measure") == measure)), "forecast-models")
+    bands = forecast_intervals(models, grid_points(window), z)
+    today = raw.where((F.col("trx_date") >= ntz_literal(window.day_start))
+                      & (F.col("trx_date") < ntz_literal(window.cutoff)))
+    j = F.broadcast(jobs.select("job_id", F.col("fitur").alias("_f"), F.col("isocode").alias("_i"),
+                                F.col("is_success").alias("_s")))
+    actual = (today.join(j, (today["fitur"] == j["_f"]) & (today["isocode"] == j["_i"])
+                         & (today["is_success"] == j["_s"]))
+                   .groupBy("job_id", "trx_date").agg(F.sum(measure).cast("double").alias("actual")))
+    joined = actual.join(bands.where(F.col("measure") == measure)
+                              .select("job_id", F.col("ds").alias("trx_date"), "yhat", "yhat_lower", "yhat_upper"),
+                         ["job_id", "trx_date"], "left")
+    flag = (F.when(F.col("yhat").isNull(), F.lit(None).cast("string"))
+             .when(F.col("actual") > F.col("yhat_upper"), "high")
+             .when(F.col("actual") < F.col("yhat_lower"), "low").otherwise("ok"))
+    return joined.select("job_id", "trx_date", "actual", "yhat", "yhat_lower", "yhat_upper", flag.alias("flag"))
+
+
 def run_series_status(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Status of every active job's series: ok, constant, too_few_points, failed or empty."""
     window = RunWindow(as_of)

@@ -116,3 +116,21 @@ def test_forecast_jobs_rows_are_positive_and_aligned(spark, folder):
     bad = rows.where(~((F.col("total_trx") > 0) & ((F.col("total_amount") > 0) | F.col("total_amount").isNull())))
     assert bad.count() == 0
     assert rows.select("job_id", "trx_date").distinct().count() == rows.count()
+
+
+def test_status_and_interval_flags(spark):
+    from conftest import data_dir
+    path = data_dir("sf0.01")
+    status = {(r["job_id"], r["measure"]): r["status"] for r in forecast.run_series_status(spark, path).collect()}
+    # Every measure of every active job is reported; a job type with no data is empty.
+    assert status[(123, "total_trx")] == "empty"
+    assert all(s in {"ok", "constant", "too_few_points", "failed", "empty"} for s in status.values())
+    flags = forecast.run_interval_anomaly_flags(spark, path).collect()
+    assert flags
+    for r in flags:
+        if r["yhat"] is None:
+            assert r["flag"] is None
+        else:
+            assert r["yhat_lower"] <= r["yhat"] <= r["yhat_upper"]
+            expected = "high" if r["actual"] > r["yhat_upper"] else "low" if r["actual"] < r["yhat_lower"] else "ok"
+            assert r["flag"] == expected
