@@ -44,6 +44,7 @@ def brute_flatten(text):
 
 
 def test_flatten_edge_documents(spark):
+    # Made-up documents, including a deliberately cut-off one.
     docs = [
         (1, '{"a":{"b":1,"c":[10,{"d":null}]},"e":[],"f":{}}'),
         (2, "5"),
@@ -112,6 +113,7 @@ def test_conform_matches_names_without_case(spark):
 
 
 def test_settings_newest_wins(spark):
+    # Made-up settings rows.
     rows = [(1, "k", "x", "g"), (2, "k", "y", "g"), (3, "n", None, "g"), (4, "k", "z", "G"),
             (5, "k", "w", None), (6, None, "v", "g")]
     df = spark.createDataFrame(rows, "seq bigint, key_name string, value string, key_group string")

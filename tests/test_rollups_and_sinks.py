@@ -20,7 +20,10 @@ T = dt.datetime
 
 
 def trx_rows(spark, rows):
-    """Transactions from (tanggal, fitur, isocode, responcode, amount) tuples."""
+    """Transactions from (tanggal, fitur, isocode, responcode, amount) tuples.
+
+    Terminal, card, bank and trace values are made up for the test.
+    """
     full = []
     for i, (ts, fitur, iso, code, amount) in enumerate(rows):
         full.append((i + 1, ts, "T0000001", fitur, iso, code,
@@ -29,6 +32,7 @@ def trx_rows(spark, rows):
     return spark.createDataFrame(full, ATM_TRX)
 
 
+# Made-up transactions on the edges of the day, bucket and cutoff.
 BOUNDARY = [
     (T(2024, 1, 28, 23, 59, 59), "WD", 210, "00", 1.00),
     (T(2024, 1, 29, 0, 0, 0), "WD", 210, "00", 10.00),
