@@ -32,42 +32,22 @@ def _land(df, folder, column, parts):
     return slices
 
 
-def agreeing_copies(spark, table):
-    """The odd table without ids whose copies disagree in content.
+def _run_in_two_parts(spark, table, arrival, start):
+    """Land the first half, run, stop; land the rest, restart from the checkpoint.
 
-    A stream counts the first copy to arrive; copies that disagree and arrive
-    in the same micro-batch have no defined first, so they are left out here.
+    Files are written in arrival order, as a landing process writes them.
     """
-    df = spark.read.parquet(os.path.join(data_dir("odd"), f"{table}.parquet"))
-    key, arrival = ("trx_id", "ingested_at") if table == "atm_trx" else ("msg_id", "received_at")
-    content = F.struct(*[c for c in df.columns if c not in (key, arrival)])
-    disagree = (df.groupBy(key).agg(F.min(content).alias("lo"), F.max(content).alias("hi"))
-                  .where(~F.col("lo").eqNullSafe(F.col("hi"))).select(key))
-    return df.join(disagree, key, "left_anti")
-
-
-def _batch_input(spark, table):
-    folder = os.path.join(checkpoint_root(spark), "tests", f"agreeing-{uuid.uuid4().hex[:8]}")
-    agreeing_copies(spark, table).write.parquet(os.path.join(folder, f"{table}.parquet"))
-    for other in ("forecast_store", "terminals", "summary_30m", "prediction_jobs", "app_settings"):
-        spark.read.parquet(os.path.join(data_dir("odd"), f"{other}.parquet")).write.parquet(
-            os.path.join(folder, f"{other}.parquet"))
-    return folder
-
-
-def _run_in_two_parts(spark, table, arrival, start):
-    """Land the first half, run, stop; land the rest, restart from the checkpoint."""
     base = os.path.join(checkpoint_root(spark), "tests", f"stream-{uuid.uuid4().hex[:8]}")
     landing, kept, ck = base + "/landing", base + "/kept", base + "/ck"
-    df = agreeing_copies(spark, table)
+    df = spark.read.parquet(os.path.join(data_dir("odd"), f"{table}.parquet"))
     slices = _land(df, landing, arrival, 4)
     # A copy of an early row re-sent in the last slice must not count twice.
     resend = slices[0].limit(3)
     for s in slices[:2]:
-        s.coalesce(1).write.mode("append").parquet(landing)
+        s.coalesce(1).sortWithinPartitions(arrival).write.mode("append").parquet(landing)
     S.run_until_caught_up(start(spark, landing, kept, ck))
     for s in slices[2:] + [resend]:
-        s.coalesce(1).write.mode("append").parquet(landing)
+        s.coalesce(1).sortWithinPartitions(arrival).write.mode("append").parquet(landing)
     S.run_until_caught_up(start(spark, landing, kept, ck))
     return kept
 
@@ -76,27 +56,27 @@ def test_stream_rollup_equals_batch(spark):
     kept = _run_in_two_parts(spark, "atm_trx", "ingested_at",
                              lambda sp, land, kept, ck: S.start_rollup_30m(S.read_transaction_stream(sp, land), kept, ck))
     assert_same_rows(read_kept(spark, kept, ROLLUP).collect(),
-                     rollups.run_rollup_30m(spark, _batch_input(spark, "atm_trx")).collect())
+                     rollups.run_rollup_30m(spark, data_dir("odd")).collect())
 
 
 def test_stream_success_rate_and_spikes_equal_batch(spark):
     kept = _run_in_two_parts(spark, "atm_trx", "ingested_at",
                              lambda sp, land, kept, ck: S.start_success_rate(S.read_transaction_stream(sp, land), kept, ck))
     assert_same_rows(spark.read.parquet(kept).select(*S.RATE_COLUMNS).collect(),
-                     monitoring.run_success_rate_30m(spark, _batch_input(spark, "atm_trx")).collect())
+                     monitoring.run_success_rate_30m(spark, data_dir("odd")).collect())
     # A low threshold makes buckets qualify early and drop out later.
     kept = _run_in_two_parts(spark, "atm_trx", "ingested_at",
                              lambda sp, land, kept, ck: S.start_failure_spikes(
                                  S.read_transaction_stream(sp, land), kept, ck, min_volume=3, min_share=0.2))
     assert_same_rows(spark.read.parquet(kept).select(*S.SPIKE_COLUMNS).collect(),
-                     monitoring.run_system_failure_spikes(spark, _batch_input(spark, "atm_trx"), 3, 0.2).collect())
+                     monitoring.run_system_failure_spikes(spark, data_dir("odd"), 3, 0.2).collect())
 
 
 def test_stream_terminal_rollup_equals_batch(spark):
     kept = _run_in_two_parts(spark, "atm_trx", "ingested_at",
                              lambda sp, land, kept, ck: S.start_terminal_rollup(S.read_transaction_stream(sp, land), kept, ck))
     assert_same_rows(spark.read.parquet(kept).select(*S.TERMINAL_COLUMNS).collect(),
-                     monitoring.run_terminal_rollup_daily(spark, _batch_input(spark, "atm_trx")).collect())
+                     monitoring.run_terminal_rollup_daily(spark, data_dir("odd")).collect())
 
 
 def test_stream_ingest_equals_batch(spark):
@@ -118,7 +98,7 @@ def test_stream_anomaly_flags_cover_the_store_span(spark, ratio):
     got = spark.read.parquet(kept).select(*S.FLAG_COLUMNS)
     span = store.agg(F.min("trx_date"), F.max("trx_date")).first()
     actual = monitoring.actual_counts(
-        monitoring.financial_rows(spark, _batch_input(spark, "atm_trx"), ["fitur"]))
+        monitoring.financial_rows(spark, data_dir("odd"), ["fitur"]))
     want = monitoring.flag_against_forecast(actual, monitoring.stored_forecasts(store), ratio)
     want = want.where((F.col("trx_date") >= F.lit(span[0]).cast("timestamp_ntz"))
                       & (F.col("trx_date") <= F.lit(span[1]).cast("timestamp_ntz")))
