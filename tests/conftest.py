@@ -95,3 +95,9 @@ def duckdb_rows(folder: str, sql: str):
     rows = cur.fetchall()
     con.close()
     return rows
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_properties(spark):
+    """The shared session, under a name hypothesis tests can take as a fixture."""
+    return spark
