@@ -167,9 +167,17 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         reason.alias("reject_reason")))))
 
 
-def run_ingest_switch_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    accepted, _ = split_rejects(parse_messages(load_table(spark, source_dir, "switch_messages")))
-    return accepted.select(*MESSAGE_COLUMNS)
+def run_ingest_switch_messages(spark: SparkSession, source_dir: str,
+                               tables_dir: str | None = None) -> DataFrame:
+    """Parse and validate the messages, write accepted rows and the quarantine.
+
+    Returns the accepted table as written.
+    """
+    tables_dir = tables_dir or run_dir(spark, source_dir, "ingest_switch_messages")
+    accepted_path = os.path.join(tables_dir, "switch_trx")
+    write_switch_messages(load_table(spark, source_dir, "switch_messages"), accepted_path,
+                          os.path.join(tables_dir, "switch_quarantine"))
+    return read_table(spark, accepted_path).select(*MESSAGE_COLUMNS)
 
 
 def run_quarantine_switch_messages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,7 +186,11 @@ def run_quarantine_switch_messages(spark: SparkSession, source_dir: str) -> Data
 
 
 def write_switch_messages(messages: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write accepted messages and the quarantine (both replaced on every run)."""
+    """Write accepted messages and the quarantine (both replaced on every run).
+
+    The parsed messages are written once next to the quarantine, so the JSON
+    is parsed a single time for both outputs.
+    """
     spark = messages.sparkSession
     staged_path = quarantine_path.rstrip("/") + "._parsed"
     parse_messages(messages).write.mode("overwrite").parquet(staged_path)

@@ -26,8 +26,6 @@ from atmpulse.plans.common import transactions
 from atmpulse.session import materialize
 from atmpulse.sources.tables import load_table
 
-JOB_COLUMNS = ["job_id", "status", "measures", "fitur", "isocode", "is_success", "column_ds"]
-
 # A bracketed list of quoted names: ['a','b'] or ["a", "b"].
 _QUOTED = r"""(?:'[^']*'|"[^"]*")"""
 MEASURE_LIST = rf"^\s*\[\s*{_QUOTED}(?:\s*,\s*{_QUOTED})*\s*\]\s*$"
@@ -182,7 +180,3 @@ def run_templated_history(spark: SparkSession, source_dir: str, as_of: str = DEF
     if out is None:
         return spark.createDataFrame([], "job_id bigint, measure string, ds timestamp_ntz, y double")
     return out
-
-
-__all__ = ["parse_jobs", "active_jobs", "history_rollup", "job_series", "templated_series",
-           "run_select_active_jobs", "run_job_history", "run_templated_history"]

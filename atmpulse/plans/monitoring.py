@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from atmpulse.config import (DEFAULT_AS_OF, FINANCIAL_RESPONSE, GAGAL_BISNIS,
                              GAGAL_SISTEM, SUKSES)
 from atmpulse.functions.buckets import RunWindow, ntz_literal, parse_day
-from atmpulse.functions.outcome import classify_outcome, outcome_counts
-from atmpulse.plans.common import financial_rows, transactions, with_labels
+from atmpulse.functions.outcome import outcome_counts
+from atmpulse.plans.common import financial_rows, transactions
 from atmpulse.sources.tables import load_table
 
 MONEY = "decimal(28,2)"
 
 
-def _approved_wd(df: DataFrame):
+def _approved_wd():
     """True for an approved withdrawal (type exactly 'WD', code exactly '00')."""
     return F.coalesce((F.col("fitur") == "WD") & (F.col("responcode") == "00"), F.lit(False))
 
@@ -148,7 +148,7 @@ def run_forecast_accuracy(spark: SparkSession, source_dir: str, first_day: str =
 
 def terminal_daily(rows: DataFrame) -> DataFrame:
     """Per terminal and day: counts per outcome and cash of approved withdrawals."""
-    wd = F.when(_approved_wd(rows), F.col("amount"))
+    wd = F.when(_approved_wd(), F.col("amount"))
     return (rows.groupBy("terminal_id", "trx_day")
                 .agg(F.count(F.lit(1)).alias("total"), *outcome_counts("is_success"),
                      F.coalesce(F.sum(wd), F.lit(0)).cast(MONEY).alias("wd_amount")))
@@ -192,7 +192,7 @@ def run_region_rollup_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def withdrawals_per_terminal_day(rows: DataFrame) -> DataFrame:
     """Cash of approved withdrawals per terminal and day (NULL amounts skipped)."""
-    return (rows.where(_approved_wd(rows) & F.col("amount").isNotNull() & F.col("terminal_id").isNotNull())
+    return (rows.where(_approved_wd() & F.col("amount").isNotNull() & F.col("terminal_id").isNotNull())
                 .groupBy("terminal_id", "trx_day")
                 .agg(F.sum("amount").cast(MONEY).alias("wd_amount")))
 
@@ -399,17 +399,3 @@ def run_approx_top_terminals(spark: SparkSession, source_dir: str, share: float
     counts = rows.groupBy("terminal_id").agg(F.count(F.lit(1)).alias("est_trx"))
     total = counts.select(F.sum("est_trx")).scalar()
     return counts.where(F.col("est_trx") >= F.lit(float(share)) * total)
-
-
-# --------------------------------------------------------------------------
-# Labels used by other modules
-
-
-def labelled(df: DataFrame) -> DataFrame:
-    return with_labels(df)
-
-
-__all__ = [name for name in dir() if name.startswith("run_")] + [
-    "success_rate", "failure_spikes", "flag_against_forecast", "forecast_errors",
-    "terminal_daily", "terminal_gaps", "actual_counts", "stored_forecasts",
-    "classify_outcome"]

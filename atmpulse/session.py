@@ -41,11 +41,6 @@ def run_dir(spark: SparkSession, source_dir: str, job: str) -> str:
                         f"{_slug(job)}-{uuid.uuid4().hex[:12]}")
 
 
-def strip_scheme(path: str) -> str:
-    """Local path of a ``file:`` URI, or the path itself."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
