@@ -172,3 +172,31 @@ def test_upsert_keys_are_null_safe(spark):
     old = spark.createDataFrame([(None, 1), ("a", 2)], "k string, v int")
     new = spark.createDataFrame([(None, 9)], "k string, v int")
     assert sorted((tuple(r) for r in upsert(old, new, ["k"]).collect()), key=str) == [("a", 2), (None, 9)]
+
+
+def test_clean_table_path_gives_the_same_results(spark):
+    """Jobs reading the day-partitioned clean log match the ones deduplicating the raw log."""
+    from atmpulse.plans import ingest
+    from conftest import data_dir
+    path = data_dir("odd")
+    tables = _folder(spark, "clean")
+    clean = os.path.join(tables, "atm_trx_clean")
+    ingest.ingest_atm_trx(spark.read.parquet(f"{path}/atm_trx.parquet"), clean,
+                          os.path.join(tables, "atm_trx_quarantine"))
+    raw_snapshot = rollups.run_intraday_snapshot(spark, path, tables_dir=_folder(spark, "a")).collect()
+    clean_snapshot = rollups.run_intraday_snapshot(spark, path, tables_dir=_folder(spark, "b"),
+                                                   clean_path=clean).collect()
+    assert sorted(map(str, raw_snapshot)) == sorted(map(str, clean_snapshot))
+    raw_backfill = rollups.run_backfill_previous_day(spark, path, tables_dir=_folder(spark, "c")).collect()
+    clean_backfill = rollups.run_backfill_previous_day(spark, path, tables_dir=_folder(spark, "d"),
+                                                       clean_path=clean).collect()
+    assert sorted(map(str, raw_backfill)) == sorted(map(str, clean_backfill))
+    store = spark.read.parquet(f"{path}/forecast_store.parquet")
+    outs = []
+    for clean_path in (None, clean):
+        folder = _folder(spark, "cycle")
+        store.write.parquet(os.path.join(folder, "store"))
+        out = cycle.refresh_cycle(spark, path, folder, os.path.join(folder, "store"), clean_path=clean_path)
+        outs.append(sorted((str(r["trx_date"]), r["fitur"], r["isocode"], r["is_success"],
+                            round(r["total_trx"], 6)) for r in out.collect()))
+    assert outs[0] == outs[1]
