@@ -134,3 +134,12 @@ def test_status_and_interval_flags(spark):
             assert r["yhat_lower"] <= r["yhat"] <= r["yhat_upper"]
             expected = "high" if r["actual"] > r["yhat_upper"] else "low" if r["actual"] < r["yhat_lower"] else "ok"
             assert r["flag"] == expected
+
+
+def test_stored_template_matches_job_history(spark):
+    """The stored template, run per job with bound parameters, gives job_history's series."""
+    from atmpulse.plans import jobs
+    from conftest import assert_same_rows, data_dir
+    path = data_dir("sf0.01")
+    assert_same_rows(jobs.run_templated_history(spark, path).collect(),
+                     jobs.run_job_history(spark, path).collect())
