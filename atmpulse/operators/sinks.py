@@ -160,3 +160,43 @@ def split_rejects(df: DataFrame, reason: str = "reject_reason") -> tuple[DataFra
     accepted = df.where(F.col(reason).isNull()).drop(reason)
     rejected = df.where(F.col(reason).isNotNull())
     return accepted, rejected
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                batch_size: int = 100, num_partitions: int | None = None) -> int:
+    """Append ``df`` to a database table over JDBC; return the rows written.
+
+    Each partition writes in one transaction with statements sent in batches of
+    ``batch_size``; ``num_partitions`` caps the concurrent connections.
+    """
+    obs = Observation("jdbc_appended")
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer = (observed.write.format("jdbc").mode("append").option("url", url)
+                      .option("dbtable", table).option("batchsize", str(int(batch_size))))
+    if num_partitions:
+        writer = writer.option("numPartitions", str(int(num_partitions)))
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()
+    return int(obs.get.get("rows", 0))
+
+
+def replace_jdbc_snapshot(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                          batch_size: int = 100) -> int:
+    """Replace a database snapshot table with ``df`` unless ``df`` is empty.
+
+    The table is truncated and reloaded in place (its definition is kept);
+    an empty result leaves the old rows. The rows are counted from a copy in
+    the shared folder, so the result is computed once.
+    """
+    from atmpulse.session import materialize
+    staged = materialize(df, "jdbc-snapshot")
+    rows = staged.count()
+    if rows == 0:
+        return 0
+    writer = (staged.write.format("jdbc").mode("overwrite").option("truncate", "true")
+                    .option("url", url).option("dbtable", table).option("batchsize", str(int(batch_size))))
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()
+    return rows
