@@ -35,8 +35,8 @@ from pyspark.sql import types as T
 from atmpulse.config import DEFAULT_AS_OF, KNOWN_MEASURES
 from atmpulse.functions import additive_model as model
 from atmpulse.functions.buckets import RunWindow, ntz_literal
-from atmpulse.plans.jobs import (active_jobs, history_rollup, job_series,
-                                 raw_rollup)
+from atmpulse.plans.jobs import (active_jobs, checked_jobs, history_rollup,
+                                 job_series, raw_rollup)
 from atmpulse.session import materialize
 from atmpulse.sources.tables import load_table
 
@@ -292,7 +292,7 @@ def history_and_jobs(spark: SparkSession, source_dir: str, window: RunWindow,
                      raw: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Every active job's series at ``window``, and the active jobs."""
     jobs_table = jobs_table if jobs_table is not None else load_table(spark, source_dir, "prediction_jobs")
-    jobs = active_jobs(jobs_table)
+    jobs = checked_jobs(active_jobs(jobs_table))
     raw = raw if raw is not None else raw_rollup(spark, source_dir)
     history = history_rollup(load_table(spark, source_dir, "summary_30m"), raw, window)
     return job_series(history, jobs), jobs

@@ -56,10 +56,17 @@ def parse_jobs(jobs: DataFrame) -> DataFrame:
 
 
 def active_jobs(jobs: DataFrame) -> DataFrame:
-    """The jobs that run, bounded in number and broadcastable."""
+    """The jobs that run."""
     return parse_jobs(jobs).where(F.col("status") == "active")
 
 
+def checked_jobs(jobs: DataFrame, limit: int = MAX_JOBS) -> DataFrame:
+    """``jobs`` after checking it has at most ``limit`` rows, so it may be broadcast."""
+    if jobs.limit(limit + 1).count() > limit:
+        raise ValueError(f"more than {limit} jobs; the job table is broadcast to the history scan")
+    return jobs
+
+
 def run_select_active_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_jobs(load_table(spark, source_dir, "prediction_jobs"))
 
@@ -110,7 +117,7 @@ def job_series(history: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def run_job_history(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     window = RunWindow(as_of)
-    jobs = active_jobs(load_table(spark, source_dir, "prediction_jobs"))
+    jobs = checked_jobs(active_jobs(load_table(spark, source_dir, "prediction_jobs")))
     history = history_rollup(load_table(spark, source_dir, "summary_30m"),
                              raw_rollup(spark, source_dir), window)
     return job_series(history, jobs)
