@@ -103,3 +103,39 @@ def test_stream_anomaly_flags_cover_the_store_span(spark, ratio):
     want = want.where((F.col("trx_date") >= F.lit(span[0]).cast("timestamp_ntz"))
                       & (F.col("trx_date") <= F.lit(span[1]).cast("timestamp_ntz")))
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_stream_terminal_silence_matches_batch_at_its_clock(spark):
+    terminals = spark.read.parquet(os.path.join(data_dir("odd"), "terminals.parquet"))
+    kept = _run_in_two_parts(spark, "atm_trx", "ingested_at",
+                             lambda sp, land, kept, ck: S.start_terminal_silence(
+                                 S.read_transaction_stream(sp, land), terminals, kept, ck))
+    got = spark.read.parquet(kept)
+    clock = got.first()["as_of"]
+    want = monitoring.run_terminal_silence(spark, data_dir("odd"), as_of=str(clock))
+    assert_same_rows(got.select("terminal_id", "last_seen", "silent_minutes", "silent").collect(),
+                     want.collect())
+
+
+def test_backtest_scores_match_a_direct_computation(spark):
+    import datetime as dt
+
+    from atmpulse.functions.buckets import RunWindow
+    from atmpulse.plans import forecast
+    path = data_dir("sf0.01")
+    day = "2026-02-27"
+    got = {(r["job_id"], r["measure"]): r for r in forecast.run_forecast_backtest(spark, path, day).collect()}
+    start = dt.datetime(2026, 2, 27)
+    series, _ = forecast.history_and_jobs(spark, path, RunWindow(start))
+    points = [start + dt.timedelta(minutes=30 * i) for i in range(48)]
+    pred = forecast.predict_models(forecast.fit_models(series), points).toPandas()
+    after, _ = forecast.history_and_jobs(spark, path, RunWindow(start + dt.timedelta(days=1)))
+    actual = after.where(F.col("ds") >= F.lit("2026-02-27 00:00:00").cast("timestamp_ntz")).toPandas()
+    merged = pred.merge(actual, on=["job_id", "measure", "ds"], how="outer").fillna({"yhat": 0.0, "y": 0.0})
+    for (job, measure), g in merged.groupby(["job_id", "measure"]):
+        r = got[(job, measure)]
+        err = (g["y"] - g["yhat"]).abs()
+        assert r["n"] == len(g)
+        assert abs(r["mae"] - err.mean()) < 1e-6 * max(1.0, err.mean())
+        if g["y"].sum() != 0:
+            assert abs(r["wape"] - err.sum() / g["y"].sum()) < 1e-6
