@@ -48,6 +48,26 @@ def rollup_30m(trx: DataFrame, width: int = BUCKET_MINUTES,
                .select(*ROLLUP_COLUMNS))
 
 
+def rollup_with_edges(trx: DataFrame, width: int = BUCKET_MINUTES) -> DataFrame:
+    """The rollup plus, per group, the rows timed exactly at the bucket start.
+
+    ``edge_trx`` and ``edge_amount`` count and sum the rows whose time equals
+    their bucket's start. A window ending exactly on a bucket start (an
+    intraday cutoff) includes those rows of its last bucket and no others,
+    so one rollup of the log answers every such window without going back to
+    the rows.
+    """
+    at_start = F.col("tanggal") == F.col("trx_date")
+    return (trx.where(F.col("tanggal").isNotNull())
+               .withColumn("trx_date", floor_to_bucket("tanggal", width))
+               .groupBy("trx_date", "fitur", "isocode", "responcode")
+               .agg(F.count(F.lit(1)).alias("total_trx"),
+                    F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
+                    F.count_if(at_start).alias("edge_trx"),
+                    F.sum(F.when(at_start, F.col("amount"))).cast("decimal(28,2)").alias("edge_amount"))
+               .withColumn("is_success", classify_outcome("responcode")))
+
+
 def filter_message_type(trx: DataFrame, isocode: int | None) -> DataFrame:
     """Keep one message type; ``None`` keeps every type, NULL included."""
     if isocode is None:

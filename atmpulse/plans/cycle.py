@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 
 from atmpulse.config import DEFAULT_AS_OF
 from atmpulse.functions.buckets import RunWindow
-from atmpulse.operators.rollup import TRX_COLUMNS, rollup_30m
+from atmpulse.operators.rollup import ROLLUP_COLUMNS, TRX_COLUMNS, rollup_with_edges
 from atmpulse.operators.sinks import (overwrite_table, read_or_empty,
                                       read_table, replace_snapshot, upsert)
 from atmpulse.plans.common import clean_transactions, transactions
 from atmpulse.plans.forecast import forecast_jobs
 from atmpulse.plans.jobs import MAX_JOBS, active_jobs, history_rollup, job_series
-from atmpulse.plans.rollups import (SNAPSHOT_TABLE, STOPGAP_TABLE,
-                                    backfill_previous_day, coverage_counts,
-                                    intraday_rows)
+from atmpulse.plans.rollups import (SNAPSHOT_TABLE, STOPGAP_TABLE, coverage_counts,
+                                    previous_day_from_rollup, snapshot_from_rollup,
+                                    write_stopgap)
 from atmpulse.session import materialize
 from atmpulse.sources.tables import FORECAST_STORE, ROLLUP, load_table
 
@@ -72,11 +72,14 @@ def refresh_cycle(spark: SparkSession, source_dir: str, tables_dir: str, store_p
     """One full run at ``as_of``; returns the forecast store afterwards.
 
     The job table is read once. The coverage counts are taken before the
-    backfill. Without ``clean_path`` the first copies of the raw log are
-    materialised once and shared by the snapshot, the backfill and the
-    forecast history. With ``clean_path`` (the day-partitioned table of
-    ``ingest_atm_trx``) only the days no summary covers are read, up to
-    today, so a cycle reads a few partitions instead of the whole log.
+    backfill. The log is deduplicated and rolled up once
+    (``rollup_with_edges``, materialised in the shared folder); the
+    snapshot, the backfill and the forecast history are all cut from that
+    rollup, whose size is the number of groups, not of transactions.
+    Without ``clean_path`` the raw log is deduplicated whole. With
+    ``clean_path`` (the day-partitioned table of ``ingest_atm_trx``) only
+    today, yesterday and the days no summary covers are read, by partition
+    pruning.
     """
     window = RunWindow(as_of)
     job_table = materialize(load_table(spark, source_dir, "prediction_jobs"), "job-table")
@@ -84,21 +87,22 @@ def refresh_cycle(spark: SparkSession, source_dir: str, tables_dir: str, store_p
         raise ValueError(f"more than {MAX_JOBS} job rows")
     summary = load_table(spark, source_dir, "summary_30m")
     if clean_path is not None:
-        # Today and yesterday are always read: the snapshot and the backfill need them.
         covered = [d for d in covered_days(summary) if d < window.previous_day.date()]
-        trx = materialize(clean_transactions(spark, clean_path, TRX_COLUMNS, last_day=window.day_start.date(),
-                                             exclude_days=covered), "first-copies")
+        trx = clean_transactions(spark, clean_path, TRX_COLUMNS, last_day=window.day_start.date(),
+                                 exclude_days=covered)
     else:
-        trx = materialize(transactions(spark, source_dir, TRX_COLUMNS), "first-copies")
+        trx = transactions(spark, source_dir, TRX_COLUMNS)
+    rolled = materialize(rollup_with_edges(trx), "raw-rollup")
 
-    replace_snapshot(rollup_30m(intraday_rows(trx, window)), os.path.join(tables_dir, SNAPSHOT_TABLE))
+    replace_snapshot(snapshot_from_rollup(rolled, window).sortWithinPartitions("trx_date"),
+                     os.path.join(tables_dir, SNAPSHOT_TABLE))
 
     stopgap_path = os.path.join(tables_dir, STOPGAP_TABLE)
     counts = coverage_counts(summary, read_or_empty(spark, stopgap_path, ROLLUP), window).first()
     coverage = (counts["total_in_summary_daily"], counts["total_in_summary_h1"])
-    backfill_previous_day(spark, trx, summary, stopgap_path, window, coverage)
+    write_stopgap(spark, previous_day_from_rollup(rolled, window), stopgap_path, coverage)
 
     jobs = active_jobs(job_table)
-    history = history_rollup(summary, rollup_30m(trx), window)
+    history = history_rollup(summary, rolled.select(*ROLLUP_COLUMNS), window)
     rows, _ = forecast_jobs(job_series(history, jobs), jobs, window)
     return publish_forecasts(spark, store_path, rows)

@@ -72,6 +72,31 @@ def day_rows(trx: DataFrame, first_day: _dt.date, last_day: _dt.date) -> DataFra
     return trx.where((F.col("tanggal") >= ntz_literal(lo)) & (F.col("tanggal") < ntz_literal(hi)))
 
 
+def snapshot_from_rollup(rolled: DataFrame, window: RunWindow,
+                         isocode: int = FINANCIAL_RESPONSE) -> DataFrame:
+    """Today's snapshot from a ``rollup_with_edges`` of the log.
+
+    Buckets from midnight up to the cutoff bucket hold only rows inside the
+    window; of the cutoff bucket only the rows exactly at the cutoff count.
+    """
+    mine = rolled.where(F.col("isocode") == F.lit(int(isocode)))
+    whole = mine.where((F.col("trx_date") >= ntz_literal(window.day_start))
+                       & (F.col("trx_date") < ntz_literal(window.cutoff))).select(*ROLLUP_COLUMNS)
+    edge = (mine.where((F.col("trx_date") == ntz_literal(window.cutoff)) & (F.col("edge_trx") > 0))
+                .select("trx_date", "fitur", "isocode", "responcode", F.col("edge_trx").alias("total_trx"),
+                        F.col("edge_amount").alias("total_amount"), "is_success"))
+    return whole.unionByName(edge)
+
+
+def previous_day_from_rollup(rolled: DataFrame, window: RunWindow,
+                             isocode: int = FINANCIAL_RESPONSE) -> DataFrame:
+    """Yesterday's rollup rows (yesterday's bounds fall on bucket starts)."""
+    return (rolled.where((F.col("isocode") == F.lit(int(isocode)))
+                         & (F.col("trx_date") >= ntz_literal(window.previous_day))
+                         & (F.col("trx_date") < ntz_literal(window.day_start)))
+                  .select(*ROLLUP_COLUMNS))
+
+
 def coverage_counts(summary: DataFrame, stopgap: DataFrame, window: RunWindow,
                     isocode: int = FINANCIAL_RESPONSE) -> DataFrame:
     """One row: summary rows of yesterday in the long-term and stopgap tables.
@@ -163,6 +188,21 @@ def run_coverage_report(spark: SparkSession, source_dir: str, as_of: str = DEFAU
     return coverage_counts(summary, stopgap, window)
 
 
+def write_stopgap(spark: SparkSession, rows: DataFrame, stopgap_path: str,
+                  coverage: tuple[int, int]) -> DataFrame:
+    """Replace the stopgap table with yesterday's rollup ``rows`` when the gate is open.
+
+    The gate is open when both coverage counts are 0. Returns the rows
+    written (empty when the gate is closed or there are no rows).
+    """
+    empty = spark.createDataFrame([], ROLLUP)
+    if coverage[0] != 0 or coverage[1] != 0:
+        return empty
+    if replace_snapshot(rows, stopgap_path) == 0:
+        return empty
+    return read_table(spark, stopgap_path, ROLLUP)
+
+
 def backfill_previous_day(spark: SparkSession, trx: DataFrame, summary: DataFrame,
                           stopgap_path: str, window: RunWindow,
                           coverage: tuple[int, int] | None = None) -> DataFrame:
@@ -175,13 +215,7 @@ def backfill_previous_day(spark: SparkSession, trx: DataFrame, summary: DataFram
         stopgap = read_or_empty(spark, stopgap_path, ROLLUP)
         row = coverage_counts(summary, stopgap, window).first()
         coverage = (row["total_in_summary_daily"], row["total_in_summary_h1"])
-    empty = spark.createDataFrame([], ROLLUP)
-    if coverage[0] != 0 or coverage[1] != 0:
-        return empty
-    rows = rollup_30m(previous_day_rows(trx, window))
-    if replace_snapshot(rows, stopgap_path) == 0:
-        return empty
-    return read_table(spark, stopgap_path, ROLLUP)
+    return write_stopgap(spark, rollup_30m(previous_day_rows(trx, window)), stopgap_path, coverage)
 
 
 def run_backfill_previous_day(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from atmpulse.functions.buckets import RunWindow
-from atmpulse.operators.rollup import rollup_30m
+from atmpulse.operators.rollup import TRX_COLUMNS, rollup_30m
 from atmpulse.operators.sinks import read_table, replace_snapshot, table_exists, upsert
 from atmpulse.plans import cycle, rollups
 from atmpulse.session import checkpoint_root
@@ -49,9 +49,9 @@ BOUNDARY = [
 
 
 def as_tuples(df):
-    return sorted((r["trx_date"], r["fitur"], r["responcode"], r["total_trx"],
-                   None if r["total_amount"] is None else float(r["total_amount"]), r["is_success"])
-                  for r in df.collect())
+    return sorted(((r["trx_date"], r["fitur"], r["responcode"], r["total_trx"],
+                    None if r["total_amount"] is None else float(r["total_amount"]), r["is_success"])
+                   for r in df.collect()), key=str)
 
 
 def test_intraday_boundaries(spark):
@@ -200,3 +200,22 @@ def test_clean_table_path_gives_the_same_results(spark):
         outs.append(sorted((str(r["trx_date"]), r["fitur"], r["isocode"], r["is_success"],
                             round(r["total_trx"], 6)) for r in out.collect()))
     assert outs[0] == outs[1]
+
+
+def test_snapshot_and_backfill_cut_from_one_rollup(spark):
+    """The edge-aware rollup reproduces the row-level windows, on built rows and odd data."""
+    from atmpulse.operators.rollup import rollup_with_edges
+    from atmpulse.plans.common import transactions
+    from conftest import data_dir
+    w = RunWindow("2024-01-30 14:47:13")
+    trx = trx_rows(spark, BOUNDARY)
+    rolled = rollup_with_edges(trx)
+    assert as_tuples(rollups.snapshot_from_rollup(rolled, w)) == as_tuples(rollup_30m(rollups.intraday_rows(trx, w)))
+    assert as_tuples(rollups.previous_day_from_rollup(rolled, w)) == \
+        as_tuples(rollup_30m(rollups.previous_day_rows(trx, w)))
+    odd = transactions(spark, data_dir("odd"), TRX_COLUMNS)
+    for as_of in ("2026-03-01 14:47:13", "2026-02-10 10:30:00", "2026-02-15 00:00:00"):
+        w = RunWindow(as_of)
+        rolled = rollup_with_edges(odd)
+        assert as_tuples(rollups.snapshot_from_rollup(rolled, w)) == \
+            as_tuples(rollup_30m(rollups.intraday_rows(odd, w)))
