@@ -12,5 +12,24 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+# Once the whole table has arrived, each of these streams' kept tables equals
+# the named batch job's result, so the batch job's SQL states it too.
+STREAM_BATCH_TWINS = {
+    "stream_rollup_30m": "rollup_30m",
+    "stream_success_rate": "success_rate_30m",
+    "stream_failure_spikes": "system_failure_spikes",
+    "stream_terminal_rollup": "terminal_rollup_daily",
+    "stream_ingest_messages": "ingest_switch_messages",
+}
+
+
 def reference_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+
+
+def stream_reference_sql() -> dict[str, str]:
+    """SQL of each stream's final kept table: its own file, else its batch twin's."""
+    sql = reference_sql()
+    out = {name: sql[name] for name in sql if name.startswith("stream_")}
+    out.update({name: sql[batch] for name, batch in STREAM_BATCH_TWINS.items()})
+    return out
