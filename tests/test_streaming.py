@@ -13,7 +13,10 @@ from atmpulse.session import checkpoint_root
 from atmpulse.sources.tables import ROLLUP
 from atmpulse.streaming import jobs as S
 from atmpulse.streaming.kept import read_kept
-from conftest import assert_same_rows, data_dir
+from atmpulse.plans.sql import stream_reference_sql
+from conftest import assert_same_rows, data_dir, duckdb_rows
+
+STREAM_SQL = stream_reference_sql()
 
 
 def _land(df, folder, column, parts):
@@ -57,6 +60,8 @@ def test_stream_rollup_equals_batch(spark):
                              lambda sp, land, kept, ck: S.start_rollup_30m(S.read_transaction_stream(sp, land), kept, ck))
     assert_same_rows(read_kept(spark, kept, ROLLUP).collect(),
                      rollups.run_rollup_30m(spark, data_dir("odd")).collect())
+    assert_same_rows(read_kept(spark, kept, ROLLUP).collect(),
+                     duckdb_rows(data_dir("odd"), STREAM_SQL["stream_rollup_30m"]))
 
 
 def test_stream_success_rate_and_spikes_equal_batch(spark):
@@ -64,6 +69,8 @@ def test_stream_success_rate_and_spikes_equal_batch(spark):
                              lambda sp, land, kept, ck: S.start_success_rate(S.read_transaction_stream(sp, land), kept, ck))
     assert_same_rows(spark.read.parquet(kept).select(*S.RATE_COLUMNS).collect(),
                      monitoring.run_success_rate_30m(spark, data_dir("odd")).collect())
+    assert_same_rows(spark.read.parquet(kept).select(*S.RATE_COLUMNS).collect(),
+                     duckdb_rows(data_dir("odd"), STREAM_SQL["stream_success_rate"]))
     # A low threshold makes buckets qualify early and drop out later.
     kept = _run_in_two_parts(spark, "atm_trx", "ingested_at",
                              lambda sp, land, kept, ck: S.start_failure_spikes(
@@ -77,6 +84,8 @@ def test_stream_terminal_rollup_equals_batch(spark):
                              lambda sp, land, kept, ck: S.start_terminal_rollup(S.read_transaction_stream(sp, land), kept, ck))
     assert_same_rows(spark.read.parquet(kept).select(*S.TERMINAL_COLUMNS).collect(),
                      monitoring.run_terminal_rollup_daily(spark, data_dir("odd")).collect())
+    assert_same_rows(spark.read.parquet(kept).select(*S.TERMINAL_COLUMNS).collect(),
+                     duckdb_rows(data_dir("odd"), STREAM_SQL["stream_terminal_rollup"]))
 
 
 def test_stream_ingest_equals_batch(spark):
@@ -85,6 +94,8 @@ def test_stream_ingest_equals_batch(spark):
                                  S.read_message_stream(sp, land), kept, kept + "_q", ck))
     assert_same_rows(spark.read.parquet(kept).select(*ingest.MESSAGE_COLUMNS).collect(),
                      ingest.run_ingest_switch_messages(spark, data_dir("odd")).collect())
+    assert_same_rows(spark.read.parquet(kept).select(*ingest.MESSAGE_COLUMNS).collect(),
+                     duckdb_rows(data_dir("odd"), STREAM_SQL["stream_ingest_messages"]))
     assert_same_rows(spark.read.parquet(kept + "_q").select("msg_id", "reject_reason", "received_at").collect(),
                      ingest.run_quarantine_switch_messages(spark, data_dir("odd")).collect())
 
@@ -103,6 +114,7 @@ def test_stream_anomaly_flags_cover_the_store_span(spark, ratio):
     want = want.where((F.col("trx_date") >= F.lit(span[0]).cast("timestamp_ntz"))
                       & (F.col("trx_date") <= F.lit(span[1]).cast("timestamp_ntz")))
     assert_same_rows(got.collect(), want.collect())
+    assert_same_rows(got.collect(), duckdb_rows(data_dir("odd"), STREAM_SQL["stream_anomaly_flags"]))
 
 
 def test_stream_terminal_silence_matches_batch_at_its_clock(spark):
