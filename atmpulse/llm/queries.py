@@ -9,12 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmpulse.llm import byte_bpe, simhash, token_counts
+from atmpulse.llm import byte_bpe, packing, quality, repetition, simhash, token_counts
+from atmpulse.llm.url_filter import Rule, judge_urls
 
 TOKEN_LIMIT = 512
+SEQUENCE_TOKENS = 4096
+END_TOKEN = 1
+QUALITY_THRESHOLD = 0.3
+QUALITY_FOLDS = 5  # fold 0 is held out
+QUALITY_SAMPLE = 2500  # labelled documents that the classifier learns from
+URL_RULES = (Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
+             Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow"))
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +53,49 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint over 4-word shingles and the group of near copies it belongs to."""
     groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"), "doc_id", "text", shingle_words=4, max_bits=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def run_url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path, deciding rule and verdict."""
+    return judge_urls(_table(spark, folder, "pages").select("page_id", "url"), "url", URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "score")
+
+
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """``doc_id`` with piece, start, length and ids of every piece of its tokens."""
+    pieces = packing.token_pieces("text", _tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS, END_TOKEN)
+    return docs.select("doc_id", F.inline(pieces))
+
+
+def run_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in the packed training sequences."""
+    pieces = document_pieces(_table(spark, folder, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % QUALITY_FOLDS == 0, F.lit(False))
+
+
+def document_quality(docs: DataFrame, labels: DataFrame) -> Column:
+    """Score column for ``docs``, learned from their labelled rows outside the held-out fold."""
+    sample = quality.labelled_sample(docs, labels.where(~_held_out()), "doc_id", "text", "quality", QUALITY_SAMPLE)
+    return quality.quality_score("text", quality.train_quality_model(*sample))
+
+
+def run_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of good quality, and whether it passes."""
+    docs = _table(spark, folder, "documents")
+    return docs.select("doc_id", _held_out().alias("held_out"), document_quality(docs, _table(spark, folder, "labels")).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def run_repetition(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's repetition measures and whether it is kept.
+
+    Besides the repetition rules, texts under 10 words fail, and those with
+    over a fifth of their words in repeated 5-word windows.
+    """
+    measured = _table(spark, folder, "documents").select("doc_id", repetition.measure_repetition("text").alias("m")).select("doc_id", "m.*")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("kept"))
