@@ -26,7 +26,7 @@ from atmpulse.llm.vocabulary import BoundedCache
 from atmpulse.session import materialize
 
 # What one task packs: about so many sequences, and no more than so many pieces.
-TASK_SEQUENCES = 20_000
+TASK_SEQUENCES = 4_000
 TASK_PIECES = 1_000_000
 
 
