@@ -133,12 +133,12 @@ class OffsetDecoder:
 
 
 @lru_cache(maxsize=4)
-def _encoder(path: str) -> BacktrackingEncoder:
+def encoder(path: str) -> BacktrackingEncoder:
     return BacktrackingEncoder(load_vocabulary(path))
 
 
 @lru_cache(maxsize=4)
-def _decoder(path: str) -> OffsetDecoder:
+def decoder(path: str) -> OffsetDecoder:
     return OffsetDecoder(load_vocabulary(path))
 
 
@@ -146,7 +146,7 @@ def encode_text(text: Column | str, vocabulary_path: str) -> Column:
     """Binary column with the token ids of a text column."""
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        encode = _encoder(vocabulary_path).encode
+        encode = encoder(vocabulary_path).encode
         return pa.array([encode(t.as_py() or "") for t in texts], pa.binary())
     return encoded(text)
 
@@ -155,6 +155,6 @@ def decode_ids(ids: Column | str, vocabulary_path: str) -> Column:
     """String column with the text of a column of token ids."""
     @F.arrow_udf("string")
     def decoded(batch: pa.Array) -> pa.Array:
-        decode = _decoder(vocabulary_path).decode
+        decode = decoder(vocabulary_path).decode
         return pa.array([decode(i.as_py() or b"") for i in batch], pa.string())
     return decoded(ids)
