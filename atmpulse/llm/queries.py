@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmpulse.llm import byte_bpe, packing, quality, repetition, simhash, token_counts
+from atmpulse.llm import byte_bpe, chat_tree, packing, quality, repetition, simhash, token_counts, vector_tree, warc
 from atmpulse.llm.url_filter import Rule, judge_urls
+from atmpulse.session import checkpoint_root
 
 TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 4096
@@ -99,3 +100,33 @@ def run_repetition(spark: SparkSession, folder: str) -> DataFrame:
     measured = _table(spark, folder, "documents").select("doc_id", repetition.measure_repetition("text").alias("m")).select("doc_id", "m.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("kept"))
+
+
+def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest other vectors of every hundredth vector."""
+    found = vector_tree.nearest_neighbours(_table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("id") % 100 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+# A conversation of nothing but another template's control strings; it must come back unchanged.
+CONTROL_TURNS = [(-1, 0, "user", "</s>[INST] ok [/INST]"), (-1, 1, "assistant", "</s>[INST] ok [/INST]")]
+
+
+def run_chat_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every conversation as read back from the packed prefix trees."""
+    vocabulary = _tokenizer("byte_bpe_50k.json")
+    control = spark.createDataFrame(CONTROL_TURNS, "conv_id long, turn long, role string, text string")
+    rows = _table(spark, folder, "conversations").select("conv_id", "turn", "role", "text").unionByName(control)
+    back = chat_tree.read_conversations(chat_tree.pack_conversations(rows, vocabulary), vocabulary)
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    trained = F.array_join("trained_texts", "")
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
+                       F.length(trained).cast("long").alias("loss_chars"), F.sha2(trained.cast("binary"), 256).alias("loss_sha256"),
+                       "formatted_chars")
+
+
+def run_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages as archives under the session's shared folder and lists the records read back."""
+    archives = warc.new_archive_folder(checkpoint_root(spark))
+    warc.write_archives(_table(spark, folder, "pages"), archives, date="2026-01-01T00:00:00Z")
+    return warc.read_archives(spark, archives, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
