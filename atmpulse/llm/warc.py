@@ -77,24 +77,31 @@ def write_archives(pages: DataFrame, folder: str, date: str, file_bytes: int = F
     never become revisits. Rows that repeat the smallest id of a payload are
     all responses; so are rows with a null id.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn(
-        "digest", F.sha1("payload"))
-    repeated = pages.where(F.length("payload") >= least_revisit_bytes).groupBy("digest").agg(
-        F.min("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    records = pages.join(repeated, "digest", "left").select(
-        "page_id", "url", "payload", F.when(F.col("page_id") != F.col("first_id"), F.col("first_id")).alias("refers_to"))
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    digests = pages.where(F.length("payload") >= least_revisit_bytes).select("page_id", F.sha1("payload").alias("digest"))
+    repeated = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
+    revisits = digests.join(repeated.drop("copies"), "digest").where("page_id <> refers_to")
+    # A page's row without payload says which of its payloads is a copy. It sorts first, so payloads are shuffled once only.
+    records = revisits.unionByName(pages, allowMissingColumns=True).select("page_id", "url", "payload", "digest", "refers_to")
 
     def write(batches):
         context = TaskContext.get()
         system, root = fs.FileSystem.from_uri(folder)
         shard, number, out, done = f"{context.partitionId():05d}-{context.taskAttemptId()}", 0, None, []
+        copied, copies = None, {}
 
         def close():
             out.close()
             system.move(f"{root}/_{name}", f"{root}/{name}")
             done.append((name, count))
         for batch in batches:
-            for page_id, url, payload, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
+            for page_id, url, payload, digest, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
+                if page_id != copied:
+                    copied, copies = page_id, {}
+                if payload is None:
+                    copies[digest] = refers_to
+                    continue
+                refers_to = copies.get(sha1(payload).hexdigest()) if copies else None
                 if out is None:
                     system.create_dir(root)
                     name, count = f"part-{shard}-{number:05d}.warc.gz", 0
@@ -108,7 +115,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, file_bytes: int = F
             close()
         yield pa.RecordBatch.from_pydict({"file": [f for f, _ in done], "records": [n for _, n in done]},
                                          pa.schema([("file", pa.string()), ("records", pa.int64())]))
-    records.repartitionByRange("page_id").sortWithinPartitions("page_id", "url").mapInArrow(
+    records.repartitionByRange("page_id").sortWithinPartitions("page_id", F.col("payload").isNotNull(), "url").mapInArrow(
         write, "file string, records long").write.parquet(f"{folder}/manifest")
 
 
