@@ -16,6 +16,7 @@ input once per nesting level.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,6 +28,54 @@ def _reject_constant(token: str):
     raise ValueError(f"not JSON: {token}")
 
 
+def _integer(digits: str):
+    """The number, or its digits where Python refuses to convert that many."""
+    return int(digits) if len(digits) < 4000 else digits
+
+
+def _loads(text: str):
+    return json.loads(text, object_pairs_hook=lambda pairs: ("obj", pairs), parse_constant=_reject_constant, parse_int=_integer)
+
+
+_TOKEN = re.compile(r'[ \t\n\r]*([{}\[\],:]|"(?:[^"\\]|\\.)*"|[^ \t\n\r{}\[\],:"]+)', re.DOTALL)
+
+
+def _loads_nested(text: str):
+    """As ``_loads``, for documents nested deeper than recursion reaches."""
+    holder: list = []
+    containers, keys, wanted, at = [holder], [], "value", 0
+    text = text.rstrip(" \t\n\r")
+    while at < len(text):
+        match = _TOKEN.match(text, at)
+        if match is None or wanted == "end":
+            raise ValueError("not JSON")
+        token, at, top = match[1], match.end(), containers[-1]
+        in_object = isinstance(top, tuple)
+        if wanted in ("key", "key or end") and token[0] == '"':
+            keys.append(_loads(token))
+            wanted = "colon"
+        elif wanted == "colon" and token == ":":
+            wanted = "value"
+        elif wanted == "next" and token == ",":
+            wanted = "key" if in_object else "value"
+        elif token == ("}" if in_object else "]") and wanted in ("next", "key or end", "value or end"):
+            containers.pop()
+            wanted = "next" if len(containers) > 1 else "end"
+        elif wanted in ("value", "value or end") and token not in ("}", "]", ",", ":"):
+            value = {"{": ("obj", []), "[": []}[token] if token in ("{", "[") else _loads(token)
+            (top[1] if in_object else top).append((keys.pop(), value) if in_object else value)
+            if token in ("{", "["):
+                containers.append(value)
+                wanted = "key or end" if token == "{" else "value or end"
+            else:
+                wanted = "next" if len(containers) > 1 else "end"
+        else:
+            raise ValueError("not JSON")
+    if wanted != "end":
+        raise ValueError("not JSON")
+    return holder[0]
+
+
 def parse_document(text: str | None):
     """Parse JSON text keeping repeated keys; None for NULL or invalid text.
 
@@ -36,12 +85,21 @@ def parse_document(text: str | None):
     if text is None:
         return None
     try:
-        return ("ok", json.loads(text, object_pairs_hook=lambda pairs: ("obj", pairs),
-                                 parse_constant=_reject_constant))
-    except (ValueError, RecursionError):
+        try:
+            return ("ok", _loads(text))
+        except RecursionError:
+            return ("ok", _loads_nested(text))
+    except ValueError:
         return None
 
 
+def _storable(text: str | None) -> str | None:
+    """``text`` with half surrogate pairs, which UTF-8 cannot hold, as replacement characters."""
+    if text is None or text.isascii():
+        return text
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def _leaf_text(value) -> str | None:
     if value is None:
         return None
@@ -57,7 +115,7 @@ def _leaf_text(value) -> str | None:
 def flatten_document(doc, sep: str = ".") -> list[tuple[str, str | None]]:
     """Leaves of a parsed document as (path, text) pairs, in document order."""
     out: list[tuple[str, str | None]] = []
-    stack = [("", doc)]
+    stack: list = [(None, doc)]
     while stack:
         path, node = stack.pop()
         if isinstance(node, tuple) and len(node) == 2 and node[0] == "obj":
@@ -65,10 +123,10 @@ def flatten_document(doc, sep: str = ".") -> list[tuple[str, str | None]]:
         elif isinstance(node, list):
             children = [(str(i), v) for i, v in enumerate(node)]
         else:
-            out.append((path, _leaf_text(node)))
+            out.append((_storable(path or ""), _storable(_leaf_text(node))))
             continue
         for key, child in reversed(children):
-            stack.append((key if path == "" else f"{path}{sep}{key}", child))
+            stack.append((key if path is None else f"{path}{sep}{key}", child))
     return out
 
 

@@ -82,46 +82,57 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> i
     return int(obs.get.get("rows", 0))
 
 
+def _swap_in(spark: SparkSession, staging: str, path: str) -> None:
+    """Put the complete table at ``staging`` in the place of the one at ``path``.
+
+    The old table moves aside first and comes back if the new one cannot take
+    its place. It is kept as ``<path>._previous-<id>``, for its owner to remove.
+    """
+    fs, target = _hadoop_path(spark, path)
+    _, new = _hadoop_path(spark, staging)
+    _, previous = _hadoop_path(spark, f"{path.rstrip('/')}._previous-{uuid.uuid4().hex[:12]}")
+    had_old = fs.exists(target)
+    if had_old and not fs.rename(target, previous):
+        raise OSError(f"cannot move the table at {path} aside")
+    if not fs.rename(new, target):
+        if had_old:
+            fs.rename(previous, target)
+        raise OSError(f"cannot move the new table to {path}")
+    spark.catalog.refreshByPath(path)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with ``df``, which may read that table.
 
-    The rows are staged first, so the target is only touched once the new
-    content exists in full.
+    The new table is written in full next to the old one and then takes its
+    place, so a failed write leaves the old table as it was.
     """
-    spark = df.sparkSession
     staging = _staging_path(path)
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
     try:
-        staged = spark.read.schema(df.schema).parquet(staging) if not partition_by \
-            else spark.read.parquet(staging).select(*df.columns)
-        out = staged.write.mode("overwrite")
-        if partition_by:
-            out = out.partitionBy(*partition_by)
-        out.parquet(path)
+        writer.parquet(staging)
+        _swap_in(df.sparkSession, staging, path)
     finally:
-        _remove_own(spark, staging)
+        _remove_own(df.sparkSession, staging)
 
 
 def replace_snapshot(df: DataFrame, path: str) -> int:
     """Replace the snapshot at ``path`` with ``df`` unless ``df`` is empty.
 
-    An empty result leaves the previous snapshot in place. Returns the number
-    of rows of the new snapshot (0 when nothing was replaced).
+    An empty result or a failed write leaves the previous snapshot in place.
+    Returns the number of rows of the new snapshot (0 when nothing was replaced).
     """
-    spark = df.sparkSession
-    staging = _staging_path(path)
-    df.write.mode("overwrite").parquet(staging)
+    staging, written = _staging_path(path), Observation("snapshot")
     try:
-        staged = spark.read.schema(df.schema).parquet(staging)
-        rows = staged.count()
-        if rows > 0:
-            staged.write.mode("overwrite").parquet(path)
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
+        rows = int(written.get.get("rows", 0))
+        if rows:
+            _swap_in(df.sparkSession, staging, path)
         return rows
     finally:
-        _remove_own(spark, staging)
+        _remove_own(df.sparkSession, staging)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:

@@ -2,33 +2,44 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atmpulse.config import FINANCIAL_RESPONSE
-from atmpulse.functions.buckets import floor_to_bucket
+from atmpulse.functions.buckets import floor_to_bucket, ntz_literal
 from atmpulse.functions.outcome import classify_outcome
 from atmpulse.operators.dedup import first_copies
 from atmpulse.sources.tables import load_table
 
 
-def transactions(spark: SparkSession, source_dir: str,
-                 columns: Sequence[str]) -> DataFrame:
-    """First copies of the raw log, limited to ``columns`` (plus ``trx_id``)."""
-    return first_copies(load_table(spark, source_dir, "atm_trx"), columns)
+def transactions(spark: SparkSession, source_dir: str, columns: Sequence[str],
+                 since: _dt.datetime | None = None, until: _dt.datetime | None = None) -> DataFrame:
+    """First copies of the raw log, limited to ``columns`` (plus ``trx_id``).
+
+    With ``since`` and ``until`` (inclusive) only ids with a copy in that
+    time are shuffled. All their copies are compared, so a first copy may
+    still lie outside; callers filter the result by time.
+    """
+    log = load_table(spark, source_dir, "atm_trx")
+    if since is not None and until is not None:
+        inside = log.where(F.col("tanggal").between(ntz_literal(since), ntz_literal(until)))
+        log = log.join(inside.select("trx_id").distinct(), "trx_id", "left_semi")
+    return first_copies(log, columns)
 
 
 def financial_rows(spark: SparkSession, source_dir: str, columns: Sequence[str],
-                   isocode: int | None = FINANCIAL_RESPONSE) -> DataFrame:
+                   isocode: int | None = FINANCIAL_RESPONSE,
+                   since: _dt.datetime | None = None, until: _dt.datetime | None = None) -> DataFrame:
     """First copies with a time and (unless ``isocode`` is None) that message type.
 
     Adds ``trx_date`` (half-hour bucket), ``trx_day`` (calendar date) and
     ``is_success`` (outcome class).
     """
     cols = list(dict.fromkeys(list(columns) + ["tanggal", "isocode", "responcode"]))
-    df = transactions(spark, source_dir, cols).where(F.col("tanggal").isNotNull())
+    df = transactions(spark, source_dir, cols, since, until).where(F.col("tanggal").isNotNull())
     if isocode is not None:
         df = df.where(F.col("isocode") == F.lit(int(isocode)))
     return with_labels(df)

@@ -274,7 +274,7 @@ def keep_positive_buckets(forecasts: DataFrame, jobs: DataFrame) -> DataFrame:
                      *[F.max(F.when(F.col("measure") == m, F.col("yhat"))).alias(m) for m in KNOWN_MEASURES]))
     j = F.broadcast(jobs.select("job_id", "fitur", "isocode", "is_success", "measures"))
     return (wide.join(j, "job_id")
-                .where(F.col("_measures") == F.size("measures"))
+                .where(F.col("_measures") == F.size(F.array_distinct("measures")))
                 .select("job_id", F.col("ds").alias("trx_date"), "fitur", "isocode", "is_success",
                         *[F.col(m).cast("double").alias(m) for m in KNOWN_MEASURES]))
 

@@ -118,7 +118,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Checks in order: the payload is a JSON object; ``mti`` is text of four
     digits; ``ts`` is text ``yyyy-MM-dd HH:mm:ss`` (or with a ``T``) naming a
     real time; ``term`` is non-empty text; ``de."4"`` is absent, text of
-    digits or a non-negative integer.
+    digits or a non-negative integer, and fits the amount column. An object that
+    repeats a key is ambiguous and counts as ``bad_json``.
     """
     msgs = first_copies(messages, ["received_at", "source_node", "payload"],
                         key="msg_id", order="received_at")
@@ -131,7 +132,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     amount = _field(d, '$.de["4"]')
     mti_text = F.try_variant_get(mti, "$", "string")
     ts_text = F.try_variant_get(ts, "$", "string")
-    ts_ok_shape = ts_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    ts_ok_shape = ts_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9]\z")
     tanggal = F.try_make_timestamp_ntz(
         F.substring(ts_text, 1, 4).cast("int"), F.substring(ts_text, 6, 2).cast("int"),
         F.substring(ts_text, 9, 2).cast("int"), F.substring(ts_text, 12, 2).cast("int"),
@@ -139,16 +140,17 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     amount_kind = _kind(amount)
     amount_text = F.try_variant_get(amount, "$", "string")
     amount_is_int = amount_kind.isin(*_INTEGER_KINDS) | amount_kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
-    amount_ok = (amount.isNull()
-                 | ((amount_kind == "STRING") & amount_text.rlike(r"^[0-9]+$"))
-                 | (amount_is_int & (F.try_variant_get(amount, "$", "decimal(38,0)") >= 0)))
+    cents = F.try_variant_get(amount, "$", "decimal(38,0)")
+    rupiah = F.try_divide(cents, F.lit(100)).try_cast("decimal(18,2)")
+    amount_ok = (amount.isNull() | rupiah.isNotNull()
+                 & (((amount_kind == "STRING") & amount_text.rlike(r"^[0-9]+\z"))
+                 | (amount_is_int & (F.try_variant_get(amount, "$", "decimal(38,0)") >= 0))))
     reason = (F.when(d.isNull() | ~_kind(d).startswith("OBJECT"), F.lit("bad_json"))
-               .when(~(_is_text(mti) & mti_text.rlike(r"^[0-9]{4}$")), F.lit("bad_mti"))
+               .when(~(_is_text(mti) & mti_text.rlike(r"^[0-9]{4}\z")), F.lit("bad_mti"))
                .when(~(_is_text(ts) & ts_ok_shape & tanggal.isNotNull()), F.lit("bad_ts"))
                .when(~(_is_text(term) & (F.length(F.try_variant_get(term, "$", "string")) > 0)),
                      F.lit("missing_term"))
                .when(~amount_ok, F.lit("bad_amount")))
-    cents = F.try_variant_get(amount, "$", "decimal(38,0)")
     # The row is built as one struct and unpacked with a generator, so a
     # later filter on ``reject_reason`` stays above it: pushed below, the
     # optimizer would substitute the whole validation, JSON parse included,
@@ -160,7 +162,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         _text(d, "$.fitur").alias("fitur"),
         mti_text.try_cast("int").alias("isocode"),
         _text(d, '$.de["39"]').alias("responcode"),
-        (cents / F.lit(100)).try_cast("decimal(18,2)").alias("amount"),
+        rupiah.alias("amount"),
         _text(d, '$.de["11"]').alias("stan"),
         _text(d, '$.de["37"]').alias("rrn"),
         "received_at",

@@ -109,7 +109,7 @@ def run_anomaly_flags(spark: SparkSession, source_dir: str, as_of: str = DEFAULT
     window = RunWindow(as_of)
     lo, hi = ntz_literal(window.day_start), ntz_literal(window.cutoff)
     in_day = (F.col("trx_date") >= lo) & (F.col("trx_date") < hi)
-    actual = actual_counts(financial_rows(spark, source_dir, ["fitur"]).where(in_day))
+    actual = actual_counts(financial_rows(spark, source_dir, ["fitur"], since=window.day_start, until=window.cutoff).where(in_day))
     forecast = stored_forecasts(load_table(spark, source_dir, "forecast_store").where(in_day))
     return flag_against_forecast(actual, forecast, ratio)
 
@@ -138,7 +138,7 @@ def run_forecast_accuracy(spark: SparkSession, source_dir: str, first_day: str =
     forecast = (load_table(spark, source_dir, "forecast_store")
                 .where((F.col("isocode") == F.lit(FINANCIAL_RESPONSE)) & in_range)
                 .select("trx_date", "fitur", "is_success", "total_trx").dropDuplicates())
-    actual = actual_counts(financial_rows(spark, source_dir, ["fitur"]).where(in_range))
+    actual = actual_counts(financial_rows(spark, source_dir, ["fitur"], since=lo, until=hi).where(in_range))
     return forecast_errors(actual, forecast)
 
 
@@ -168,7 +168,7 @@ def run_terminal_silence(spark: SparkSession, source_dir: str, as_of: str = DEFA
                 .groupBy("terminal_id").agg(F.max("tanggal").alias("last_seen")))
     terminals = load_table(spark, source_dir, "terminals").select("terminal_id")
     joined = terminals.join(last, "terminal_id", "left")
-    minutes = F.floor(_micros_between("last_seen", f"timestamp_ntz'{RunWindow.text(stamp)}'")
+    minutes = F.floor(_micros_between("last_seen", f"timestamp_ntz'{stamp.isoformat(sep=' ')}'")
                       / F.lit(60_000_000)).cast("bigint")
     return joined.select(
         "terminal_id", "last_seen", minutes.alias("silent_minutes"),

@@ -170,7 +170,7 @@ def run_intraday_snapshot(spark: SparkSession, source_dir: str,
         today = window.day_start.date()
         trx = clean_transactions(spark, clean_path, TRX_COLUMNS, today, today)
     else:
-        trx = transactions(spark, source_dir, TRX_COLUMNS)
+        trx = transactions(spark, source_dir, TRX_COLUMNS, window.day_start, window.cutoff)
     rows = rollup_30m(intraday_rows(trx, window))
     written = replace_snapshot(rows.sortWithinPartitions("trx_date"), path)
     if written == 0:
@@ -226,7 +226,7 @@ def run_backfill_previous_day(spark: SparkSession, source_dir: str, as_of: str =
         yesterday = window.previous_day.date()
         trx = clean_transactions(spark, clean_path, TRX_COLUMNS, yesterday, yesterday)
     else:
-        trx = transactions(spark, source_dir, TRX_COLUMNS)
+        trx = transactions(spark, source_dir, TRX_COLUMNS, window.previous_day, window.day_start)
     return backfill_previous_day(spark, trx,
                                  load_table(spark, source_dir, "summary_30m"),
                                  os.path.join(tables_dir, STOPGAP_TABLE), window)
@@ -307,7 +307,8 @@ def run_snapshot_history_append(spark: SparkSession, source_dir: str, as_of: str
                                 tables_dir: str | None = None) -> DataFrame:
     window = RunWindow(as_of)
     tables_dir = tables_dir or run_dir(spark, source_dir, "snapshot_history_append")
-    snapshot = rollup_30m(intraday_rows(transactions(spark, source_dir, TRX_COLUMNS), window))
+    snapshot = rollup_30m(intraday_rows(
+        transactions(spark, source_dir, TRX_COLUMNS, window.day_start, window.cutoff), window))
     rows, _ = append_snapshot_history(spark, snapshot, os.path.join(tables_dir, HISTORY_TABLE), window.as_of)
     return rows
 

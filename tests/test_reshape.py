@@ -28,18 +28,18 @@ def brute_flatten(text):
     def walk(node, path):
         if isinstance(node, tuple):
             for k, v in node[1]:
-                walk(v, k if path == "" else f"{path}.{k}")
+                walk(v, k if path is None else f"{path}.{k}")
         elif isinstance(node, list):
             for i, v in enumerate(node):
-                walk(v, str(i) if path == "" else f"{path}.{i}")
+                walk(v, str(i) if path is None else f"{path}.{i}")
         else:
             if node is None:
-                out.append((path, None))
+                out.append((path or "", None))
             elif isinstance(node, bool):
-                out.append((path, "true" if node else "false"))
+                out.append((path or "", "true" if node else "false"))
             else:
-                out.append((path, node if isinstance(node, str) else json.dumps(node)))
-    walk(doc, "")
+                out.append((path or "", node if isinstance(node, str) else json.dumps(node)))
+    walk(doc, None)
     return out
 
 
@@ -63,6 +63,29 @@ def test_flatten_edge_documents(spark):
     ], key=str)
 
 
+def test_flatten_extreme_documents(spark):
+    """Deep nesting, long integers, half surrogate pairs and empty keys. Made-up documents."""
+    depth, digits = 20_000, "7" * 5000
+    docs = [(1, "[" * depth + '{"k": [1, "]"], "e": {}}' + "]" * depth), (2, f'{{"n": {digits}}}'), (3, '{"s\\ud800": "a\\ud800b"}'),
+            (4, '{"":{"a":1},"b":{"":2}}'), (5, "[" * depth + "1" + "]" * (depth - 1)), (6, "[" * depth + "1,]" + "]" * (depth - 1))]
+    df = spark.createDataFrame(docs, "id bigint, doc string")
+    got = sorted((r["id"], r["path"], r["value"]) for r in flatten_json_column(df, "id", "doc").collect())
+    deep = ".".join(["0"] * depth)
+    assert got == [(1, f"{deep}.k.0", "1"), (1, f"{deep}.k.1", "]"), (2, "n", digits), (3, "s\ufffd", "a\ufffdb"), (4, ".a", "1"), (4, "b.", "2")]
+
+
+def test_message_validation(spark):
+    """Made-up messages that look valid at first sight."""
+    good = '{"mti":"0210","ts":"2026-02-02 12:00:59","term":"T1","de":{"4":"150"}}'
+    changes = {None: None, "0:59": ("0:60", "bad_ts"), '"0210"': ('"0210\\n"', "bad_mti"), '"150"': ('"' + "9" * 23 + '"', "bad_amount"),
+               '"term"': ('"mti":"0210","term"', "bad_json"), '{"4":"150"}': ("{}", None), ':59"': (':59\\n"', "bad_ts"), '"4":"150"': ('"4":' + "9" * 37, "bad_amount")}
+    rows = [(i, good if old is None else good.replace(old, new[0])) for i, (old, new) in enumerate(changes.items())]
+    table = spark.createDataFrame(rows, "msg_id bigint, payload string").selectExpr(
+        "msg_id", "timestamp_ntz'2026-02-02 12:01:00' received_at", "'n' source_node", "payload")
+    got = [r["reject_reason"] for r in ingest.parse_messages(table).orderBy("msg_id").collect()]
+    assert got == [new and new[1] for new in changes.values()]
+
+
 def test_flatten_matches_brute_force_on_messages(spark):
     path = data_dir("odd")
     got = sorted(((r["msg_id"], r["path"], r["value"]) for r in ingest.run_flatten_json(spark, path).collect()),

@@ -7,11 +7,13 @@ import os
 import uuid
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from atmpulse.functions.buckets import RunWindow
 from atmpulse.operators.rollup import TRX_COLUMNS, rollup_30m
-from atmpulse.operators.sinks import read_table, replace_snapshot, table_exists, upsert
+from atmpulse.operators.sinks import overwrite_table, read_table, replace_snapshot, table_exists, upsert
+from atmpulse.streaming.kept import read_kept, upsert_kept
 from atmpulse.plans import cycle, rollups
 from atmpulse.session import checkpoint_root
 from atmpulse.sources.tables import ATM_TRX, FORECAST_STORE, ROLLUP
@@ -219,3 +221,26 @@ def test_snapshot_and_backfill_cut_from_one_rollup(spark):
         rolled = rollup_with_edges(odd)
         assert as_tuples(rollups.snapshot_from_rollup(rolled, w)) == \
             as_tuples(rollup_30m(rollups.intraday_rows(odd, w)))
+
+
+def test_failed_write_keeps_the_table(spark, tmp_path):
+    """A task that fails during the write leaves the old rows; a rerun replaces them."""
+    path = str(tmp_path / "store")
+    overwrite_table(spark.range(3), path)
+    broken = spark.range(5).withColumn("id", F.when(F.col("id") == 4, F.raise_error(F.lit("lost"))).otherwise(F.col("id")).cast("bigint"))
+    for replace in (overwrite_table, replace_snapshot):
+        with pytest.raises(Exception, match="lost"):
+            replace(broken, path)
+        assert spark.read.parquet(path).count() == 3
+    overwrite_table(spark.read.parquet(path).where("id > 0"), path)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2]
+
+
+def test_withdrawing_the_last_row(spark, tmp_path):
+    path = str(tmp_path / "alerts")
+    alerts = spark.sql("select 1 k, date'2026-02-02' day, 5 n")
+    upsert_kept(alerts, path, ["k"], "day")
+    upsert_kept(alerts.limit(0), path, ["k"], "day", delete=alerts)
+    assert read_kept(spark, path, alerts.schema).count() == 0
+    upsert_kept(alerts, path, ["k"], "day")
+    assert read_kept(spark, path, alerts.schema).count() == 1

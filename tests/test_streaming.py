@@ -44,8 +44,8 @@ def _run_in_two_parts(spark, table, arrival, start):
     landing, kept, ck = base + "/landing", base + "/kept", base + "/ck"
     df = spark.read.parquet(os.path.join(data_dir("odd"), f"{table}.parquet"))
     slices = _land(df, landing, arrival, 4)
-    # A copy of an early row re-sent in the last slice must not count twice.
-    resend = slices[0].limit(3)
+    # Copies of early rows that arrive again a month later must not count twice.
+    resend = slices[0].limit(3).withColumn(arrival, F.expr(f"{arrival} + interval 30 days"))
     for s in slices[:2]:
         s.coalesce(1).sortWithinPartitions(arrival).write.mode("append").parquet(landing)
     S.run_until_caught_up(start(spark, landing, kept, ck))
@@ -57,7 +57,7 @@ def _run_in_two_parts(spark, table, arrival, start):
 
 def test_stream_rollup_equals_batch(spark):
     kept = _run_in_two_parts(spark, "atm_trx", "ingested_at",
-                             lambda sp, land, kept, ck: S.start_rollup_30m(S.read_transaction_stream(sp, land), kept, ck))
+                             lambda sp, land, kept, ck: S.start_rollup_30m(S.read_transaction_stream(sp, land, files_per_batch=1), kept, ck))
     assert_same_rows(read_kept(spark, kept, ROLLUP).collect(),
                      rollups.run_rollup_30m(spark, data_dir("odd")).collect())
     assert_same_rows(read_kept(spark, kept, ROLLUP).collect(),
@@ -66,7 +66,7 @@ def test_stream_rollup_equals_batch(spark):
 
 def test_stream_success_rate_and_spikes_equal_batch(spark):
     kept = _run_in_two_parts(spark, "atm_trx", "ingested_at",
-                             lambda sp, land, kept, ck: S.start_success_rate(S.read_transaction_stream(sp, land), kept, ck))
+                             lambda sp, land, kept, ck: S.start_success_rate(S.read_transaction_stream(sp, land, files_per_batch=1), kept, ck))
     assert_same_rows(spark.read.parquet(kept).select(*S.RATE_COLUMNS).collect(),
                      monitoring.run_success_rate_30m(spark, data_dir("odd")).collect())
     assert_same_rows(spark.read.parquet(kept).select(*S.RATE_COLUMNS).collect(),
@@ -74,14 +74,14 @@ def test_stream_success_rate_and_spikes_equal_batch(spark):
     # A low threshold makes buckets qualify early and drop out later.
     kept = _run_in_two_parts(spark, "atm_trx", "ingested_at",
                              lambda sp, land, kept, ck: S.start_failure_spikes(
-                                 S.read_transaction_stream(sp, land), kept, ck, min_volume=3, min_share=0.2))
+                                 S.read_transaction_stream(sp, land, files_per_batch=1), kept, ck, min_volume=3, min_share=0.2))
     assert_same_rows(spark.read.parquet(kept).select(*S.SPIKE_COLUMNS).collect(),
                      monitoring.run_system_failure_spikes(spark, data_dir("odd"), 3, 0.2).collect())
 
 
 def test_stream_terminal_rollup_equals_batch(spark):
     kept = _run_in_two_parts(spark, "atm_trx", "ingested_at",
-                             lambda sp, land, kept, ck: S.start_terminal_rollup(S.read_transaction_stream(sp, land), kept, ck))
+                             lambda sp, land, kept, ck: S.start_terminal_rollup(S.read_transaction_stream(sp, land, files_per_batch=1), kept, ck))
     assert_same_rows(spark.read.parquet(kept).select(*S.TERMINAL_COLUMNS).collect(),
                      monitoring.run_terminal_rollup_daily(spark, data_dir("odd")).collect())
     assert_same_rows(spark.read.parquet(kept).select(*S.TERMINAL_COLUMNS).collect(),
@@ -91,7 +91,7 @@ def test_stream_terminal_rollup_equals_batch(spark):
 def test_stream_ingest_equals_batch(spark):
     kept = _run_in_two_parts(spark, "switch_messages", "received_at",
                              lambda sp, land, kept, ck: S.start_ingest_messages(
-                                 S.read_message_stream(sp, land), kept, kept + "_q", ck))
+                                 S.read_message_stream(sp, land, files_per_batch=1), kept, kept + "_q", ck))
     assert_same_rows(spark.read.parquet(kept).select(*ingest.MESSAGE_COLUMNS).collect(),
                      ingest.run_ingest_switch_messages(spark, data_dir("odd")).collect())
     assert_same_rows(spark.read.parquet(kept).select(*ingest.MESSAGE_COLUMNS).collect(),
@@ -105,7 +105,7 @@ def test_stream_anomaly_flags_cover_the_store_span(spark, ratio):
     store = spark.read.parquet(os.path.join(data_dir("odd"), "forecast_store.parquet"))
     kept = _run_in_two_parts(spark, "atm_trx", "ingested_at",
                              lambda sp, land, kept, ck: S.start_anomaly_flags(
-                                 S.read_transaction_stream(sp, land), store, kept, ck, ratio))
+                                 S.read_transaction_stream(sp, land, files_per_batch=1), store, kept, ck, ratio))
     got = spark.read.parquet(kept).select(*S.FLAG_COLUMNS)
     span = store.agg(F.min("trx_date"), F.max("trx_date")).first()
     actual = monitoring.actual_counts(
@@ -121,7 +121,7 @@ def test_stream_terminal_silence_matches_batch_at_its_clock(spark):
     terminals = spark.read.parquet(os.path.join(data_dir("odd"), "terminals.parquet"))
     kept = _run_in_two_parts(spark, "atm_trx", "ingested_at",
                              lambda sp, land, kept, ck: S.start_terminal_silence(
-                                 S.read_transaction_stream(sp, land), terminals, kept, ck))
+                                 S.read_transaction_stream(sp, land, files_per_batch=1), terminals, kept, ck))
     got = spark.read.parquet(kept)
     clock = got.first()["as_of"]
     want = monitoring.run_terminal_silence(spark, data_dir("odd"), as_of=str(clock))
