@@ -1,8 +1,8 @@
 """Byte-pair encoding of text columns and decoding back to text.
 
 Encoding walks each piece of text once. An Aho-Corasick automaton finds the
-tokens that start at every position; the longest one is taken if it may stand
-after the token before it, and the walk steps back when no token fits. Two
+longest token at each position; it is taken if it may stand after the token
+before it, and the walk steps back to shorter tokens when none fits. Two
 tokens may stand side by side when merging their joined bytes would not cross
 the border between them. A sequence in which all neighbours may do so is the
 one that rank-ordered merging gives.
@@ -36,8 +36,12 @@ class BacktrackingEncoder:
         for token, token_id in vocabulary.symbols.items():
             self.automaton.add_word(token, (token_id, len(token)))
         self.automaton.make_automaton()
+        self.lengths = {i: len(token) for i, token in vocabulary.tokens.items()}
+        self.longest = max(self.lengths.values())
+        self.shorter = {i: self._prefix(token, len(token) - 1) for i, token in vocabulary.tokens.items()}
         self.may_follow = lru_cache(maxsize=1 << 18)(self._may_follow)
-        self.unit_ids = BoundedCache(self._encode_unit)
+        self.piece_ids = BoundedCache(lambda piece: np.array(self.encode_piece(piece), "<u4").tobytes())
+        self.unit_ids = BoundedCache(lambda unit: b"".join(map(self.piece_ids.__getitem__, pieces(unit))))
         self.split_special = special_pattern(vocabulary.special).split
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -67,31 +71,37 @@ class BacktrackingEncoder:
 
     def encode_piece(self, piece: str) -> list[int]:
         """Token ids of one piece (one character per byte)."""
-        starting: list[list[tuple[int, int]]] = [[] for _ in piece]
-        for last, (token, length) in self.automaton.iter(piece):
-            starting[last + 1 - length].append((token, last + 1))
+        # Mostly the longest tokens from the left may all stand together.
+        longest = [token for _, (token, _) in self.automaton.iter_long(piece)]
+        if all(map(self.may_follow, longest, longest[1:])):
+            return longest
+        # Else the walk goes back: a token that cannot stay gives way to the next shorter one.
         tokens: list[int] = []
-        began: list[int] = []
         fails = bytearray(len(piece) + 1)
-        at = 0
+        at, token = 0, self._longest(piece, 0)
         while at < len(piece):
-            options = starting[at]  # shortest first
-            while options:
-                token, end = options.pop()
-                if not fails[end] and (not tokens or self.may_follow(tokens[-1], token)):
-                    tokens.append(token)
-                    began.append(at)
-                    at = end
-                    break
-            else:
+            if token is None:
                 # What comes before a position has one encoding, so a position that failed once always does.
                 fails[at] = 1
-                at = began.pop()
-                tokens.pop()
+                last = tokens.pop()
+                at, token = at - self.lengths[last], self.shorter[last]
+            elif not fails[at + self.lengths[token]] and (not tokens or self.may_follow(tokens[-1], token)):
+                tokens.append(token)
+                at += self.lengths[token]
+                token = self._longest(piece, at)
+            else:
+                token = self.shorter[token]
         return tokens
 
-    def _encode_unit(self, unit: str) -> bytes:
-        return np.array([t for piece in pieces(unit) for t in self.encode_piece(piece)], "<u4").tobytes()
+    def _longest(self, piece: str, at: int) -> int | None:
+        part = piece[at:at + self.longest]
+        return self._prefix(part, self.automaton.longest_prefix(part))
+
+    def _prefix(self, part: str, size: int) -> int | None:
+        """The longest token that ``part`` starts with, of at most ``size`` characters."""
+        while size and part[:size] not in self.vocabulary.symbols:
+            size -= 1
+        return self.vocabulary.symbols[part[:size]] if size else None
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text; special strings become their own tokens."""

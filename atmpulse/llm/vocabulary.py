@@ -56,14 +56,22 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 class BoundedCache(dict):
-    """A dict that computes missing values and starts afresh at ``limit`` entries."""
+    """A dict that computes missing values and holds at most twice ``limit`` entries.
 
-    def __init__(self, compute, limit: int = 400_000):
+    A full dict becomes the older generation; what is still asked for moves
+    on from there, so frequent keys are not computed again.
+    """
+
+    def __init__(self, compute, limit: int = 250_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, key):
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        self[key] = value
         return value
