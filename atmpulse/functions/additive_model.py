@@ -12,9 +12,8 @@ priors ``m, k ~ N(0, 5)``, Fourier ``~ N(0, 10)``, ``delta ~ Laplace(0,
 0.05)``, ``sigma ~ HalfNormal(0.5)``.
 
 The model is linear in its coefficients, so the data enter the fit only
-through ``X'X``, ``X'y``, ``y'y`` and ``n``. Spark sums those moments across
-partitions; the helpers here build design rows for a batch and solve the
-small penalised problem per series (at most 41 coefficients).
+through ``X'X``, ``X'y``, ``y'y`` and ``n``, and what is solved per series is
+a small penalised problem (at most 41 coefficients).
 """
 
 from __future__ import annotations
@@ -83,6 +82,13 @@ def _lasso_objective(S, c, mu, x):
     return 0.5 * x @ S @ x - c @ x + mu * np.abs(x).sum()
 
 
+def _lasso_solved(S, c, mu, x, scale) -> bool:
+    """Whether both optimality conditions hold at ``x``."""
+    grad, zero = S @ x - c, x == 0
+    return bool(np.all(np.abs(grad[zero]) <= mu + 1e-8 * scale)
+                and np.all(np.abs(grad + mu * np.sign(x))[~zero] <= 1e-6 * scale))
+
+
 def lasso_quadratic(S: np.ndarray, c: np.ndarray, mu: float, x0: np.ndarray | None = None,
                     max_iter: int = 500) -> np.ndarray:
     """Minimise ``x'Sx/2 - c'x + mu*|x|_1`` exactly (feature-sign search).
@@ -140,12 +146,8 @@ def lasso_quadratic(S: np.ndarray, c: np.ndarray, mu: float, x0: np.ndarray | No
             g = S @ x - c
             if len(nz) == 0 or np.all(np.abs(g[nz] + mu * np.sign(x[nz])) <= 1e-8 * scale):
                 break
-        grad = S @ x - c
-        zero = np.where(x == 0)[0]
-        if len(zero) == 0 or np.all(np.abs(grad[zero]) <= mu + 1e-8 * scale):
-            nz = np.where(x != 0)[0]
-            if len(nz) == 0 or np.all(np.abs(grad[nz] + mu * np.sign(x[nz])) <= 1e-6 * scale):
-                return x
+        if _lasso_solved(S, c, mu, x, scale):
+            break
     return x
 
 
@@ -160,8 +162,8 @@ def noise_variance(rss: float, n: int) -> float:
 
 
 def solve_map(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
-              daily: int, weekly: int, max_rounds: int = 200) -> tuple[np.ndarray, float]:
-    """MAP coefficients and noise level from the summed moments of one series."""
+              daily: int, weekly: int, max_rounds: int = 200) -> tuple[np.ndarray, float, bool]:
+    """MAP coefficients, noise level, and whether they settled, from the moments of one series."""
     p = len(xty)
     d = _ridge_diag(n_cp, daily, weekly)
     lam = 1.0 / CHANGEPOINT_PRIOR_SCALE
@@ -169,6 +171,7 @@ def solve_map(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
     smooth = np.array([i for i in range(p) if not (2 <= i < 2 + n_cp)])
     sigma2 = max(yty / max(n, 1) * 0.01, 1e-6)
     theta = np.zeros(p)
+    settled = False
     for _ in range(max_rounds):
         A = xtx + sigma2 * np.diag(d)
         if n_cp:
@@ -181,20 +184,54 @@ def solve_map(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
             S = 0.5 * (S + S.T)
             c = xty[cp] - Aud.T @ Auu_inv_bu
             delta = lasso_quadratic(S, c, lam * sigma2, theta[cp])
+            solved = _lasso_solved(S, c, lam * sigma2, delta, max(1.0, float(np.abs(c).max()), lam * sigma2))
             u = Auu_inv_bu - Auu_inv_Aud @ delta
             new = np.zeros(p)
             new[smooth] = u
             new[cp] = delta
         else:
-            new = np.linalg.solve(A, xty)
+            new, solved = np.linalg.solve(A, xty), True
         rss = max(float(yty - 2.0 * new @ xty + new @ xtx @ new), 0.0)
         new_sigma2 = max(noise_variance(rss, n), SIGMA2_FLOOR)
-        done = (abs(new_sigma2 - sigma2) <= 1e-10 * max(sigma2, 1e-12)
-                and np.allclose(new, theta, rtol=1e-10, atol=1e-12))
+        # Forecasts are far coarser than these bounds; rounding keeps some fits from coming closer.
+        settled = (solved and abs(new_sigma2 - sigma2) <= 1e-8 * max(sigma2, 1e-12)
+                   and np.allclose(new, theta, rtol=1e-7, atol=1e-9))
         theta, sigma2 = new, new_sigma2
-        if done:
+        if settled:
             break
-    return theta, math.sqrt(sigma2)
+    return theta, math.sqrt(sigma2), settled
+
+
+def fit_series(epoch_s: np.ndarray, y: np.ndarray) -> dict:
+    """The model of one series, its times ascending.
+
+    ``status`` is ``ok``; ``constant`` for a series of one value;
+    ``too_few_points`` below two distinct times; ``not_converged`` when the
+    last round still moved the coefficients (they are kept); or ``failed``.
+    """
+    n, t0, span = len(y), float(epoch_s[0]), float(epoch_s[-1] - epoch_s[0])
+    steps = np.diff(epoch_s)
+    daily, weekly = seasonal_orders(span, float(steps[steps > 0].min()) if span else None)
+    y_scale = float(np.abs(y).max())
+    out = {"status": "ok", "n": n, "t0": t0, "span": span, "y_scale": y_scale, "constant": None, "changepoints": [],
+           "daily_order": daily, "weekly_order": weekly, "coef": None, "sigma": None}
+    if not span:
+        return out | {"status": "too_few_points"}
+    if y.min() == y.max():
+        return out | {"status": "constant", "constant": float(y[0])}
+    n_cp = changepoint_count(n)
+    last = math.floor(n * CHANGEPOINT_RANGE) - 1
+    places = np.round(np.arange(1, n_cp + 1) * last / max(n_cp, 1)).astype(int)
+    changepoints = (epoch_s[places] - t0) / span
+    X, scaled = design(epoch_s, t0, span, changepoints, daily, weekly), y / y_scale
+    try:
+        coef, sigma, settled = solve_map(X.T @ X, X.T @ scaled, float(scaled @ scaled), n, n_cp, daily, weekly)
+    except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+        return out | {"status": "failed"}
+    if not np.all(np.isfinite(coef)):
+        return out | {"status": "failed"}
+    return out | {"status": "ok" if settled else "not_converged", "changepoints": changepoints.tolist(),
+                  "coef": coef.tolist(), "sigma": sigma}
 
 
 def predict(coef: np.ndarray, epoch_s: np.ndarray, t0: float, span: float, cps: np.ndarray,

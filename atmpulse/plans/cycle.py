@@ -21,8 +21,8 @@ from atmpulse.operators.rollup import ROLLUP_COLUMNS, TRX_COLUMNS, rollup_with_e
 from atmpulse.operators.sinks import (overwrite_table, read_or_empty,
                                       read_table, replace_snapshot, upsert)
 from atmpulse.plans.common import clean_transactions, transactions
-from atmpulse.plans.forecast import forecast_jobs
-from atmpulse.plans.jobs import MAX_JOBS, active_jobs, history_rollup, job_series
+from atmpulse.plans.forecast import STATUS_TABLE, forecast_jobs
+from atmpulse.plans.jobs import active_jobs, history_rollup, job_series, templated_history
 from atmpulse.plans.rollups import (SNAPSHOT_TABLE, STOPGAP_TABLE, coverage_counts,
                                     previous_day_from_rollup, snapshot_from_rollup,
                                     write_stopgap)
@@ -68,9 +68,14 @@ def covered_days(summary: DataFrame, isocode: int = 210, max_days: int = 100_000
 
 
 def refresh_cycle(spark: SparkSession, source_dir: str, tables_dir: str, store_path: str,
-                  as_of: str = DEFAULT_AS_OF, clean_path: str | None = None) -> DataFrame:
+                  as_of: str = DEFAULT_AS_OF, clean_path: str | None = None,
+                  use_templates: bool = False) -> DataFrame:
     """One full run at ``as_of``; returns the forecast store afterwards.
 
+    The status of every series goes to the table ``series_status`` under
+    ``tables_dir``. With ``use_templates`` the jobs' stored SQL templates
+    give the training history.
+
     The job table is read once. The coverage counts are taken before the
     backfill. The log is deduplicated and rolled up once
     (``rollup_with_edges``, materialised in the shared folder); the
@@ -83,8 +88,6 @@ def refresh_cycle(spark: SparkSession, source_dir: str, tables_dir: str, store_p
     """
     window = RunWindow(as_of)
     job_table = materialize(load_table(spark, source_dir, "prediction_jobs"), "job-table")
-    if job_table.count() > MAX_JOBS:
-        raise ValueError(f"more than {MAX_JOBS} job rows")
     summary = load_table(spark, source_dir, "summary_30m")
     if clean_path is not None:
         covered = [d for d in covered_days(summary) if d < window.previous_day.date()]
@@ -103,6 +106,11 @@ def refresh_cycle(spark: SparkSession, source_dir: str, tables_dir: str, store_p
     write_stopgap(spark, previous_day_from_rollup(rolled, window), stopgap_path, coverage)
 
     jobs = active_jobs(job_table)
-    history = history_rollup(summary, rolled.select(*ROLLUP_COLUMNS), window)
-    rows, _ = forecast_jobs(job_series(history, jobs), jobs, window)
+    raw = rolled.select(*ROLLUP_COLUMNS)
+    if use_templates:
+        series = templated_history(job_table, summary, raw, window, coverage)
+    else:
+        series = job_series(history_rollup(summary, raw, window), jobs)
+    rows, status = forecast_jobs(series, jobs, window)
+    replace_snapshot(status, os.path.join(tables_dir, STATUS_TABLE))
     return publish_forecasts(spark, store_path, rows)

@@ -4,14 +4,10 @@ A run forecasts from today's midnight to one bucket past the cutoff (the
 *grid*, 2 to 49 points). All series share one Spark plan keyed by
 ``(job_id, measure)``:
 
-1. *Profile* each series (count, span, spacing, scale) and pick its
-   changepoints with a ``row_number`` window over the series' buckets.
-2. *Accumulate* the design moments ``X'X, X'y, y'y, n`` batch by batch in
-   the executors (``mapInPandas``); only these small partial sums are
-   shuffled.
-3. *Solve* each series' penalised problem from its summed moments
-   (``applyInPandas`` over at most one partial row per input batch).
-4. *Predict* with column expressions over the model table and the grid.
+1. *Fit* each series in one group (``applyInPandas``). A series has one row
+   per half hour, a few hundred kilobytes for ten years, so no group grows
+   with the traffic.
+2. *Predict* with column expressions over the model table and the grid.
 
 ``forecast_trend_linear`` is the exact baseline: an ordinary least-squares
 line per series from Spark's ``regr_slope`` / ``regr_intercept`` aggregates.
@@ -24,23 +20,23 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
-from collections.abc import Iterator
+import os
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atmpulse.config import DEFAULT_AS_OF, KNOWN_MEASURES
 from atmpulse.functions import additive_model as model
 from atmpulse.functions.buckets import RunWindow, ntz_literal
-from atmpulse.plans.jobs import (active_jobs, checked_jobs, history_rollup,
-                                 job_series, raw_rollup)
-from atmpulse.session import materialize
+from atmpulse.operators.sinks import replace_snapshot
+from atmpulse.plans.jobs import active_jobs, history_rollup, job_series, raw_rollup
+from atmpulse.session import materialize, run_dir
 from atmpulse.sources.tables import load_table
 
 KEY = ["job_id", "measure"]
+STATUS_TABLE = "series_status"
 FORECAST_COLUMNS = ["job_id", "trx_date", "fitur", "isocode", "is_success", "total_trx", "total_amount"]
 
 MODEL_SCHEMA = T.StructType([
@@ -59,16 +55,6 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("sigma", T.DoubleType()),
 ])
 
-MOMENT_SCHEMA = T.StructType([
-    T.StructField("job_id", T.LongType()),
-    T.StructField("measure", T.StringType()),
-    T.StructField("xtx", T.ArrayType(T.DoubleType())),
-    T.StructField("xty", T.ArrayType(T.DoubleType())),
-    T.StructField("yty", T.DoubleType()),
-    T.StructField("rows", T.LongType()),
-])
-
-
 def epoch_seconds(ts: Column | str) -> Column:
     """Seconds since 1970-01-01 of a wall-clock time, as a double."""
     ts = F.col(ts) if isinstance(ts, str) else ts
@@ -82,7 +68,7 @@ def grid_points(window: RunWindow) -> list[_dt.datetime]:
 
 
 def grid_column(points: list[_dt.datetime]) -> Column:
-    return F.array(*[ntz_literal(p) for p in points])
+    return F.array(*[ntz_literal(p) for p in points]).cast("array<timestamp_ntz>")
 
 
 def clean_series(series: DataFrame) -> DataFrame:
@@ -113,118 +99,21 @@ def predict_trend_linear(models: DataFrame, points: list[_dt.datetime]) -> DataF
 # The trend and seasonality model
 
 
-def profile_series(series: DataFrame) -> DataFrame:
-    """Per series: size, time span and spacing, scale, and changepoints.
-
-    Series keys are unique per bucket, so two distinct times exist exactly
-    when the first and last times differ. The changepoints are the rows at
-    positions ``round(k * (h - 1) / n_cp)`` for ``k = 1..n_cp`` (round half to
-    even), ``h`` being the first 80% of the rows: those positions are
-    generated per series (at most 25) and joined to the ranked rows.
-    """
-    rows = clean_series(series)
-    w = Window.partitionBy(*KEY).orderBy("ds")
-    ranked = (rows.withColumn("_rn", F.row_number().over(w))
-                  .withColumn("_step", epoch_seconds("ds") - epoch_seconds(F.lag("ds").over(w))))
-    hist = F.floor(F.col("n") * F.lit(model.CHANGEPOINT_RANGE)).cast("int")
-    n_cp = F.greatest(F.lit(0), F.least(F.lit(model.N_CHANGEPOINTS), hist - 1))
-    stats = (ranked.groupBy(*KEY)
-                   .agg(F.count(F.lit(1)).alias("n"),
-                        F.min(epoch_seconds("ds")).alias("t0"),
-                        F.max(epoch_seconds("ds")).alias("t1"),
-                        F.min(F.when(F.col("_step") > 0, F.col("_step"))).alias("min_step"),
-                        F.min("y").alias("y_min"), F.max("y").alias("y_max"),
-                        F.max(F.abs("y")).alias("y_scale"))
-                   .withColumn("times", F.when(F.col("t1") > F.col("t0"), 2).otherwise(1))
-                   .withColumn("n_cp", n_cp.cast("int"))
-                   .withColumn("_hist", hist))
-    positions = (stats.where(F.col("n_cp") > 0)
-                      .select(*KEY, "t0", "t1", F.explode(F.sequence(F.lit(1), F.col("n_cp"))).alias("_k"),
-                              "_hist", "n_cp")
-                      .select(*KEY, "t0", "t1",
-                              (F.bround((F.col("_k") * (F.col("_hist") - 1)).cast("double") / F.col("n_cp"), 0)
-                               + 1).cast("int").alias("_rn")))
-    cps = (ranked.join(F.broadcast(positions), [*KEY, "_rn"])
-                 .groupBy(*KEY)
-                 .agg(F.array_sort(F.collect_list(
-                     (epoch_seconds("ds") - F.col("t0")) / (F.col("t1") - F.col("t0")))).alias("changepoints")))
-    return stats.drop("_hist").join(cps, KEY, "left").withColumn(
-        "changepoints", F.coalesce("changepoints", F.array().cast("array<double>")))
-
-
-def _profile_orders(profile: DataFrame) -> DataFrame:
-    span = F.col("t1") - F.col("t0")
-    step = F.coalesce(F.col("min_step"), F.lit(math.inf))
-    daily = F.when((span >= 2 * model.DAY_SECONDS) & (step < model.DAY_SECONDS), model.DAILY_ORDER).otherwise(0)
-    weekly = F.when((span >= 14 * model.DAY_SECONDS) & (step < 7 * model.DAY_SECONDS), model.WEEKLY_ORDER).otherwise(0)
-    return profile.withColumn("span", span).withColumn("daily_order", daily).withColumn("weekly_order", weekly)
-
-
-def _moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial ``X'X, X'y, y'y, n`` per series within each batch (scaled y)."""
-    for pdf in batches:
-        out = []
-        for (job_id, measure), g in pdf.groupby(["job_id", "measure"], sort=False):
-            first = g.iloc[0]
-            cps = np.asarray(first["changepoints"], dtype=float)
-            X = model.design(g["_es"].to_numpy(dtype=float), float(first["t0"]), float(first["span"]),
-                             cps, int(first["daily_order"]), int(first["weekly_order"]))
-            y = g["y"].to_numpy(dtype=float) / float(first["y_scale"])
-            out.append((int(job_id), measure, (X.T @ X).ravel().tolist(), (X.T @ y).tolist(),
-                        float(y @ y), len(g)))
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in MOMENT_SCHEMA.fields])
-
-
-def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fit one series from its partial moments and profile."""
-    first = pdf.iloc[0]
-    p = len(first["xty"])
-    xtx = np.sum([np.asarray(a, dtype=float) for a in pdf["xtx"]], axis=0).reshape(p, p)
-    xty = np.sum([np.asarray(a, dtype=float) for a in pdf["xty"]], axis=0)
-    yty = float(pdf["yty"].sum())
-    n = int(pdf["rows"].sum())
-    status, coef, sigma = "ok", None, None
-    try:
-        c, s = model.solve_map(xtx, xty, yty, n, int(first["n_cp"]),
-                               int(first["daily_order"]), int(first["weekly_order"]))
-        if np.all(np.isfinite(c)):
-            coef, sigma = [float(v) for v in c], float(s)
-        else:
-            status = "failed"
-    except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-        status = "failed"
-    return pd.DataFrame([{
-        "job_id": int(first["job_id"]), "measure": first["measure"], "status": status, "n": n,
-        "t0": float(first["t0"]), "span": float(first["span"]), "y_scale": float(first["y_scale"]),
-        "constant": None, "changepoints": [float(v) for v in first["changepoints"]],
-        "daily_order": int(first["daily_order"]), "weekly_order": int(first["weekly_order"]),
-        "coef": coef, "sigma": sigma}])
+def _fit_group(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("seconds")
+    fitted = model.fit_series(rows["seconds"].to_numpy(dtype=float), rows["y"].to_numpy(dtype=float))
+    return pd.DataFrame([{"job_id": rows["job_id"].iloc[0], "measure": rows["measure"].iloc[0], **fitted}])
 
 
 def fit_models(series: DataFrame) -> DataFrame:
-    """One model row per series: fitted, constant, or failed with a reason."""
-    # The series (one row per job, measure and bucket) and their profiles
-    # are small and read several times below, so both are materialised once
-    # in the shared checkpoint folder instead of being recomputed from the log.
-    series = materialize(clean_series(series), "forecast-series")
-    profile = materialize(_profile_orders(profile_series(series)), "forecast-profile")
-    base = [*KEY, "n", "t0", "span", "y_scale", "changepoints", "daily_order", "weekly_order"]
-    trivial = profile.where((F.col("times") < 2) | (F.col("y_min") == F.col("y_max")))
-    trivial_models = trivial.select(
-        *KEY, F.when(F.col("times") < 2, F.lit("too_few_points")).otherwise(F.lit("constant")).alias("status"),
-        "n", "t0", "span", "y_scale",
-        F.when(F.col("times") >= 2, F.col("y_min")).alias("constant"),
-        "changepoints", F.col("daily_order").cast("int"), F.col("weekly_order").cast("int"),
-        F.lit(None).cast("array<double>").alias("coef"), F.lit(None).cast("double").alias("sigma"))
-    to_fit = profile.where((F.col("times") >= 2) & (F.col("y_min") != F.col("y_max")))
-    rows = (clean_series(series).join(F.broadcast(to_fit.select(*base, "n_cp")), KEY)
-            .select(*KEY, epoch_seconds("ds").alias("_es"), "y", "t0", "span", "y_scale",
-                    "changepoints", "daily_order", "weekly_order"))
-    moments = rows.mapInPandas(_moments, MOMENT_SCHEMA)
-    solve_input = moments.join(F.broadcast(to_fit.select(*base, "n_cp").drop("n")), KEY)
-    fitted = solve_input.groupBy(*KEY).applyInPandas(_solve, MODEL_SCHEMA)
-    return fitted.unionByName(trivial_models.select(*[f.name for f in MODEL_SCHEMA.fields]))
+    """One model row per series, with the status of its fit.
+
+    Fitting costs far more than moving the rows, so the series are dealt over
+    all shuffle partitions instead of being gathered into few by their size.
+    """
+    partitions = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (clean_series(series).select(*KEY, epoch_seconds("ds").alias("seconds"), "y")
+            .repartition(partitions, *KEY).groupBy(*KEY).applyInPandas(_fit_group, MODEL_SCHEMA))
 
 
 def _fourier(coef: Column, start: Column, order: Column, period_days: float, days: Column) -> Column:
@@ -238,7 +127,7 @@ def _fourier(coef: Column, start: Column, order: Column, period_days: float, day
 
 def predict_models(models: DataFrame, points: list[_dt.datetime]) -> DataFrame:
     """Point forecasts of every usable model on the grid (not clipped)."""
-    usable = models.where(F.col("status").isin("ok", "constant"))
+    usable = models.where(F.col("status").isin("ok", "not_converged", "constant"))
     g = usable.select("*", F.explode(grid_column(points)).alias("ds"))
     es = epoch_seconds("ds")
     t = (es - F.col("t0")) / F.col("span")
@@ -272,7 +161,7 @@ def keep_positive_buckets(forecasts: DataFrame, jobs: DataFrame) -> DataFrame:
     wide = (good.groupBy("job_id", "ds")
                 .agg(F.count(F.lit(1)).alias("_measures"),
                      *[F.max(F.when(F.col("measure") == m, F.col("yhat"))).alias(m) for m in KNOWN_MEASURES]))
-    j = F.broadcast(jobs.select("job_id", "fitur", "isocode", "is_success", "measures"))
+    j = jobs.select("job_id", "fitur", "isocode", "is_success", "measures")
     return (wide.join(j, "job_id")
                 .where(F.col("_measures") == F.size(F.array_distinct("measures")))
                 .select("job_id", F.col("ds").alias("trx_date"), "fitur", "isocode", "is_success",
@@ -292,7 +181,7 @@ def history_and_jobs(spark: SparkSession, source_dir: str, window: RunWindow,
                      raw: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Every active job's series at ``window``, and the active jobs."""
     jobs_table = jobs_table if jobs_table is not None else load_table(spark, source_dir, "prediction_jobs")
-    jobs = checked_jobs(active_jobs(jobs_table))
+    jobs = active_jobs(jobs_table)
     raw = raw if raw is not None else raw_rollup(spark, source_dir)
     history = history_rollup(load_table(spark, source_dir, "summary_30m"), raw, window)
     return job_series(history, jobs), jobs
@@ -339,10 +228,17 @@ def run_forecast_predict(spark: SparkSession, source_dir: str, as_of: str = DEFA
     return predict_models(materialize(fit_models(series), "forecast-models"), grid_points(window))
 
 
-def run_forecast_jobs(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def run_forecast_jobs(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                      status_path: str | None = None) -> DataFrame:
+    """Publishable forecasts of every active job.
+
+    The status of every series is written to ``status_path``, by default the
+    table ``series_status`` in a new run folder.
+    """
     window = RunWindow(as_of)
     series, jobs = history_and_jobs(spark, source_dir, window)
-    rows, _ = forecast_jobs(series, jobs, window)
+    rows, status = forecast_jobs(series, jobs, window)
+    replace_snapshot(status, status_path or os.path.join(run_dir(spark, source_dir, "forecast_jobs"), STATUS_TABLE))
     return rows
 
 
@@ -354,7 +250,7 @@ def forecast_intervals(models: DataFrame, points: list[_dt.datetime], z: float =
     """
     point = predict_models(models, points)
     noise = models.select(*KEY, (F.coalesce("sigma", F.lit(0.0)) * F.col("y_scale")).alias("_sd"))
-    return (point.join(F.broadcast(noise), KEY)
+    return (point.join(noise, KEY)
                  .select(*KEY, "ds", "yhat",
                          (F.col("yhat") - F.lit(float(z)) * F.col("_sd")).alias("yhat_lower"),
                          (F.col("yhat") + F.lit(float(z)) * F.col("_sd")).alias("yhat_upper")))
@@ -370,27 +266,28 @@ def run_forecast_intervals(spark: SparkSession, source_dir: str, as_of: str = DE
 
 def run_interval_anomaly_flags(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
                                z: float = 1.96, measure: str = "total_trx") -> DataFrame:
-    """Today's buckets before the cutoff, actual volume per job against its forecast band.
+    """Every bucket of today before the cutoff, actual volume per job against its forecast band.
 
-    The band comes from models fitted on the history before the run (the
-    same series ``forecast_jobs`` uses). ``flag`` is 'high' above the band,
-    'low' below it, 'ok' inside, NULL where the series has no forecast.
+    The band comes from models fitted on the days before today, so what is
+    judged has no part in it. A bucket without transactions counts as 0.
+    ``flag`` is 'high' above the band, 'low' below it, 'ok' inside, NULL
+    where the series has no forecast.
     """
     window = RunWindow(as_of)
     raw = materialize(raw_rollup(spark, source_dir), "raw-rollup")
     series, jobs = history_and_jobs(spark, source_dir, window, raw=raw)
-    models = materialize(fit_models(series.where(F.col("measure") == measure)), "forecast-models")
-    bands = forecast_intervals(models, grid_points(window), z)
+    before_today = series.where((F.col("measure") == measure) & (F.col("ds") < ntz_literal(window.day_start)))
+    points = [p for p in grid_points(window) if p < window.cutoff]
+    bands = forecast_intervals(materialize(fit_models(before_today), "forecast-models"), points, z)
     today = raw.where((F.col("trx_date") >= ntz_literal(window.day_start))
                       & (F.col("trx_date") < ntz_literal(window.cutoff)))
-    j = F.broadcast(jobs.select("job_id", F.col("fitur").alias("_f"), F.col("isocode").alias("_i"),
-                                F.col("is_success").alias("_s")))
-    actual = (today.join(j, (today["fitur"] == j["_f"]) & (today["isocode"] == j["_i"])
-                         & (today["is_success"] == j["_s"]))
+    actual = (today.join(jobs, ["fitur", "isocode", "is_success"])
                    .groupBy("job_id", "trx_date").agg(F.sum(measure).cast("double").alias("actual")))
-    joined = actual.join(bands.where(F.col("measure") == measure)
-                              .select("job_id", F.col("ds").alias("trx_date"), "yhat", "yhat_lower", "yhat_upper"),
-                         ["job_id", "trx_date"], "left")
+    joined = (jobs.select("job_id", F.explode(grid_column(points)).alias("trx_date"))
+                  .join(actual, ["job_id", "trx_date"], "left")
+                  .join(bands.select("job_id", F.col("ds").alias("trx_date"), "yhat", "yhat_lower", "yhat_upper"),
+                        ["job_id", "trx_date"], "left")
+                  .withColumn("actual", F.coalesce("actual", F.lit(0.0))))
     flag = (F.when(F.col("yhat").isNull(), F.lit(None).cast("string"))
              .when(F.col("actual") > F.col("yhat_upper"), "high")
              .when(F.col("actual") < F.col("yhat_lower"), "low").otherwise("ok"))
@@ -398,7 +295,7 @@ def run_interval_anomaly_flags(spark: SparkSession, source_dir: str, as_of: str
 
 
 def run_series_status(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Status of every active job's series: ok, constant, too_few_points, failed or empty."""
+    """Status of every active job's series: ok, not_converged, constant, too_few_points, failed or empty."""
     window = RunWindow(as_of)
     series, jobs = history_and_jobs(spark, source_dir, window)
     return series_status(jobs, materialize(fit_models(series), "forecast-models"))

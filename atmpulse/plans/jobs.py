@@ -8,7 +8,7 @@ forecast, the measures to forecast (a list written as text, such as
   as data (it is never evaluated as code).
 * ``job_history`` assembles every active job's history in one plan: the
   long-term summary for the days it covers, the raw log's rollup for the
-  other days, joined with the (small, broadcast) job table, so all jobs share
+  other days, joined with the job table, so all jobs share
   one scan of each source.
 * ``templated_history`` runs each job's stored template with its parameters
   bound, over views of the same two sources.
@@ -16,28 +16,31 @@ forecast, the measures to forecast (a list written as text, such as
 
 from __future__ import annotations
 
+import logging
+import re
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atmpulse.config import DEFAULT_AS_OF, FINANCIAL_RESPONSE, KNOWN_MEASURES
 from atmpulse.functions.buckets import RunWindow, ntz_literal
 from atmpulse.operators.rollup import TRX_COLUMNS, rollup_30m
+from atmpulse.operators.sinks import read_or_empty
 from atmpulse.plans.common import transactions
-from atmpulse.session import materialize
-from atmpulse.sources.tables import load_table
+from atmpulse.plans.rollups import coverage_counts
+from atmpulse.session import materialize, stage_path
+from atmpulse.sources.tables import ROLLUP, load_table
 
 # A bracketed list of quoted names: ['a','b'] or ["a", "b"].
 _QUOTED = r"""(?:'[^']*'|"[^"]*")"""
 MEASURE_LIST = rf"^\s*\[\s*{_QUOTED}(?:\s*,\s*{_QUOTED})*\s*\]\s*$"
 _NAME = r"""['"]([^'"]*)['"]"""
 
-# Upper bound on the number of job rows a run accepts; the job table is
-# configuration, and it is broadcast to every task of the history scan.
-MAX_JOBS = 100_000
+HISTORY = "job_id bigint, measure string, ds timestamp_ntz, y double"
 
-# Stored templates run one query each; beyond this many active jobs use
-# ``job_history``, which serves every job from one plan.
-MAX_TEMPLATED_JOBS = 1_000
+logger = logging.getLogger(__name__)
 
 
 def parse_jobs(jobs: DataFrame) -> DataFrame:
@@ -60,13 +63,6 @@ def active_jobs(jobs: DataFrame) -> DataFrame:
     return parse_jobs(jobs).where(F.col("status") == "active")
 
 
-def checked_jobs(jobs: DataFrame, limit: int = MAX_JOBS) -> DataFrame:
-    """``jobs`` after checking it has at most ``limit`` rows, so it may be broadcast."""
-    if jobs.limit(limit + 1).count() > limit:
-        raise ValueError(f"more than {limit} jobs; the job table is broadcast to the history scan")
-    return jobs
-
-
 def run_select_active_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_jobs(load_table(spark, source_dir, "prediction_jobs"))
 
@@ -98,26 +94,23 @@ def history_rollup(summary: DataFrame, raw: DataFrame, window: RunWindow,
 def job_series(history: DataFrame, jobs: DataFrame) -> DataFrame:
     """Long series ``(job_id, measure, ds, y)`` of every job in ``jobs``.
 
-    ``jobs`` is the parsed job table (bounded by ``MAX_JOBS``) and is
-    broadcast; per job and bucket the measures are summed over response
-    codes, and buckets where a measure's sum is NULL are left out.
+    ``jobs`` is the parsed job table. Per job and bucket the measures are
+    summed over response codes, and buckets where a measure's sum is NULL are
+    left out.
     """
-    j = F.broadcast(jobs.select("job_id", F.col("fitur").alias("_f"),
-                                F.col("isocode").alias("_i"), F.col("is_success").alias("_s")))
-    matched = history.join(j, (history["fitur"] == j["_f"]) & (history["isocode"] == j["_i"])
-                           & (history["is_success"] == j["_s"]))
+    matched = history.join(jobs.select("job_id", "fitur", "isocode", "is_success"), ["fitur", "isocode", "is_success"])
     per_bucket = (matched.groupBy("job_id", "trx_date")
                          .agg(F.sum("total_trx").cast("double").alias("total_trx"),
                               F.sum("total_amount").cast("double").alias("total_amount")))
     long = per_bucket.unpivot(["job_id", "trx_date"], list(KNOWN_MEASURES), "measure", "y")
-    wanted = F.broadcast(jobs.select("job_id", F.explode("measures").alias("measure")))
+    wanted = jobs.select("job_id", F.explode("measures").alias("measure"))
     return (long.where(F.col("y").isNotNull()).join(wanted, ["job_id", "measure"], "left_semi")
                 .select("job_id", "measure", F.col("trx_date").alias("ds"), "y"))
 
 
 def run_job_history(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     window = RunWindow(as_of)
-    jobs = checked_jobs(active_jobs(load_table(spark, source_dir, "prediction_jobs")))
+    jobs = active_jobs(load_table(spark, source_dir, "prediction_jobs"))
     history = history_rollup(load_table(spark, source_dir, "summary_30m"),
                              raw_rollup(spark, source_dir), window)
     return job_series(history, jobs)
@@ -128,62 +121,62 @@ def run_job_history(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
 
 
 def template_parameters(job: dict, window: RunWindow, coverage: tuple[int, int] = (0, 0)) -> dict:
-    """Values bound to a job template's ``:name`` markers.
+    """Values for a job template's ``:name`` markers: the job's own fields, the run's times and coverage counts.
 
     Times are bound as text and compared with ``TIMESTAMP_NTZ`` columns, so
     no session time zone applies.
     """
-    return {
-        "fitur": job["fitur"], "isocode": job["isocode"], "is_success": job["is_success"],
+    fields = {name: value for name, value in job.items() if not isinstance(value, list)}
+    return fields | {
         "day_start": RunWindow.text(window.day_start), "cutoff": RunWindow.text(window.cutoff),
         "total_in_summary_daily": int(coverage[0]), "total_in_summary_h1": int(coverage[1]),
     }
 
 
-def templated_series(spark: SparkSession, jobs: list[dict], window: RunWindow,
-                     coverage: tuple[int, int] = (0, 0)) -> DataFrame | None:
-    """Run every job's template (views ``summary_30m`` and ``trx_rollup_30m`` must exist).
+def templated_series(spark: SparkSession, job: dict, window: RunWindow, coverage: tuple[int, int] = (0, 0)) -> DataFrame:
+    """One job's series ``(job_id, measure, ds, y)`` by its template (whose views must exist)."""
+    template = job["query"] or ""
+    markers = set(re.findall(r":(\w+)", template))
+    args = {k: v for k, v in template_parameters(job, window, coverage).items() if k in markers}
+    measures = dict.fromkeys(job["measures"])
+    wide = spark.sql(template, args=args).select(
+        F.lit(job["job_id"]).cast("bigint").alias("job_id"), F.col(f"`{job['column_ds']}`").cast("timestamp_ntz").alias("ds"),
+        *[F.col(f"`{m}`").cast("double").alias(m) for m in measures])
+    return wide.unpivot(["job_id", "ds"], list(measures), "measure", "y").where("y is not null").select("job_id", "measure", "ds", "y")
+
+
+def templated_history(job_table: DataFrame, summary: DataFrame, raw: DataFrame, window: RunWindow,
+                      coverage: tuple[int, int] = (0, 0)) -> DataFrame:
+    """Every active job's series by its stored template, over the views ``summary_30m`` and ``trx_rollup_30m``.
 
-    Each result is melted into ``(job_id, measure, ds, y)`` using the job's
-    time column and measures. Returns None when there are no jobs.
+    Each job appends its rows to one table in the shared folder, so no plan
+    grows with the number of jobs. A job whose template fails is logged and
+    gives no rows; the others go on.
     """
-    out = None
-    for job in jobs:
-        template = job["query"]
-        used = {k: v for k, v in template_parameters(job, window, coverage).items() if f":{k}" in template}
-        result = spark.sql(template, args=used)
-        ds_col = job["column_ds"]
-        long = None
-        for measure in job["measures"]:
-            part = result.select(F.lit(job["job_id"]).cast("bigint").alias("job_id"),
-                                 F.lit(measure).alias("measure"),
-                                 F.col(f"`{ds_col}`").alias("ds"),
-                                 F.col(f"`{measure}`").cast("double").alias("y"))
-            long = part if long is None else long.unionByName(part)
-        if long is None:
-            continue
-        long = long.where(F.col("y").isNotNull())
-        out = long if out is None else out.unionByName(long)
-    return out
-
-
-def run_templated_history(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    spark = summary.sparkSession
+    summary.createOrReplaceTempView("summary_30m")
+    raw.createOrReplaceTempView("trx_rollup_30m")
+    path = stage_path(spark, "templated-history")
+    spark.createDataFrame([], HISTORY).write.parquet(path)
+    jobs = job_table.join(active_jobs(job_table).select("job_id", "measures"), "job_id")
+    for row in jobs.toLocalIterator():
+        try:
+            templated_series(spark, row.asDict(), window, coverage).write.mode("append").parquet(path)
+        except (PySparkException, Py4JJavaError) as error:
+            logger.warning("template of job %s failed: %s", row["job_id"], error)
+    return spark.read.schema(HISTORY).parquet(path)
+
+
+def run_templated_history(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                          stopgap_path: str | None = None) -> DataFrame:
     """Every active job's stored template, run with its parameters bound.
 
-    The raw log's rollup is materialised once in the session's checkpoint
-    folder and shared by every template, so the log is deduplicated and
-    rolled up a single time however many jobs there are.
+    The log is deduplicated and rolled up once for all templates. Without
+    ``stopgap_path`` there is no stopgap table, and its count is 0.
     """
     window = RunWindow(as_of)
-    job_rows = (active_jobs(load_table(spark, source_dir, "prediction_jobs"))
-                .join(load_table(spark, source_dir, "prediction_jobs").select("job_id", "query"), "job_id")
-                .limit(MAX_TEMPLATED_JOBS + 1).collect())
-    if len(job_rows) > MAX_TEMPLATED_JOBS:
-        raise ValueError(f"more than {MAX_TEMPLATED_JOBS} active jobs for templated history")
-    load_table(spark, source_dir, "summary_30m").createOrReplaceTempView("summary_30m")
-    materialize(raw_rollup(spark, source_dir), "raw-rollup").createOrReplaceTempView("trx_rollup_30m")
-    jobs = [r.asDict() for r in job_rows]
-    out = templated_series(spark, jobs, window)
-    if out is None:
-        return spark.createDataFrame([], "job_id bigint, measure string, ds timestamp_ntz, y double")
-    return out
+    summary = load_table(spark, source_dir, "summary_30m")
+    stopgap = read_or_empty(spark, stopgap_path, ROLLUP) if stopgap_path else spark.createDataFrame([], ROLLUP)
+    coverage = tuple(coverage_counts(summary, stopgap, window).first())
+    return templated_history(load_table(spark, source_dir, "prediction_jobs"), summary,
+                             materialize(raw_rollup(spark, source_dir), "raw-rollup"), window, coverage)

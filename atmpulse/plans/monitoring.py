@@ -317,20 +317,21 @@ def run_seasonal_profile(spark: SparkSession, source_dir: str, first_day: str =
 def run_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions logged more than once, and whether their copies agree.
 
-    Copies agree when the smallest and largest row (all columns but the
-    arrival time) are equal, which needs only two running values per id,
-    however many copies it has.
+    Copies agree when they share a 128-bit digest of all columns but the
+    arrival time, so only a few numbers per row are shuffled, however wide it is.
     """
     raw = load_table(spark, source_dir, "atm_trx")
-    content = F.struct(*[F.col(c) for c in raw.columns if c not in ("trx_id", "ingested_at")])
+    content = [F.col(c) for c in raw.columns if c not in ("trx_id", "ingested_at")]
+    # The hash skips nulls, so which columns are null is hashed as well.
+    content += [c.isNull() for c in content]
+    digests = [F.xxhash64(F.lit(half), *content) for half in (1, 2)]
+    same = [F.min(d) == F.max(d) for d in digests]
     return (raw.groupBy("trx_id")
                .agg(F.count(F.lit(1)).alias("copies"),
                     F.min("ingested_at").alias("first_ingested"),
                     F.max("ingested_at").alias("last_ingested"),
-                    F.min(content).alias("_lo"), F.max(content).alias("_hi"))
-               .where(F.col("copies") > 1)
-               .select("trx_id", "copies", "first_ingested", "last_ingested",
-                       F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+                    (same[0] & same[1]).alias("identical"))
+               .where(F.col("copies") > 1))
 
 
 def run_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -368,12 +369,12 @@ def run_summary_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 # Approximate reports
 
 
-def run_approx_distinct_cards(spark: SparkSession, source_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct cards per terminal and day (HyperLogLog++)."""
+def run_approx_distinct_cards(spark: SparkSession, source_dir: str, log2_buckets: int = 12) -> DataFrame:
+    """Estimated distinct cards per terminal and day, by sketches that stay small for few cards."""
     rows = transactions(spark, source_dir, ["terminal_id", "tanggal", "card_token"])
     rows = rows.where(F.col("tanggal").isNotNull() & F.col("terminal_id").isNotNull())
     return (rows.groupBy("terminal_id", F.to_date("tanggal").alias("trx_day"))
-                .agg(F.approx_count_distinct("card_token", rsd).alias("cards")))
+                .agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_token", log2_buckets)).alias("cards")))
 
 
 def run_approx_amount_quantiles(spark: SparkSession, source_dir: str,

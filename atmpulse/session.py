@@ -41,6 +41,11 @@ def run_dir(spark: SparkSession, source_dir: str, job: str) -> str:
                         f"{_slug(job)}-{uuid.uuid4().hex[:12]}")
 
 
+def stage_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared folder for an intermediate table."""
+    return os.path.join(checkpoint_root(spark), "atmpulse-stage", f"{_slug(name)}-{uuid.uuid4().hex[:12]}")
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
@@ -49,6 +54,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     call writes a new folder.
     """
     spark = df.sparkSession
-    path = os.path.join(checkpoint_root(spark), "atmpulse-stage", f"{_slug(name)}-{uuid.uuid4().hex[:12]}")
+    path = stage_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -124,7 +124,7 @@ def test_status_and_interval_flags(spark):
     status = {(r["job_id"], r["measure"]): r["status"] for r in forecast.run_series_status(spark, path).collect()}
     # Every measure of every active job is reported; a job type with no data is empty.
     assert status[(123, "total_trx")] == "empty"
-    assert all(s in {"ok", "constant", "too_few_points", "failed", "empty"} for s in status.values())
+    assert all(s in {"ok", "not_converged", "constant", "too_few_points", "failed", "empty"} for s in status.values())
     flags = forecast.run_interval_anomaly_flags(spark, path).collect()
     assert flags
     for r in flags:
@@ -143,3 +143,50 @@ def test_stored_template_matches_job_history(spark):
     path = data_dir("sf0.01")
     assert_same_rows(jobs.run_templated_history(spark, path).collect(),
                      jobs.run_job_history(spark, path).collect())
+
+
+def test_unsettled_fit_says_so():
+    _, y, _, n = synthetic()
+    t = np.arange(n) * 1800.0
+    X = model.design(t, 0.0, t[-1], np.array([0.5]), 4, 3)
+    moments = X.T @ X, X.T @ y / 200, float(y @ y) / 200 ** 2, n, 1, 4, 3
+    assert not model.solve_map(*moments, max_rounds=1)[2]
+    assert model.solve_map(*moments)[2]
+
+
+def test_silent_half_hour_is_flagged_low(spark, tmp_path):
+    """All transactions of one half hour are left out, as if the switch had been down."""
+    from conftest import data_dir
+    silent = dt.datetime(2026, 3, 1, 10)
+    for name in ("atm_trx", "summary_30m", "prediction_jobs"):
+        table = spark.read.parquet(f"{data_dir('sf0.01')}/{name}.parquet")
+        if name == "atm_trx":
+            table = table.where("tanggal is null or tanggal < timestamp_ntz'2026-03-01 10:00:00'"
+                                " or tanggal >= timestamp_ntz'2026-03-01 10:30:00'")
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    flags = [r for r in forecast.run_interval_anomaly_flags(spark, str(tmp_path)).collect() if r["trx_date"] == silent]
+    assert flags and all(r["actual"] == 0 for r in flags)
+    assert "low" in {r["flag"] for r in flags}
+
+
+def test_forecast_jobs_writes_the_status_of_every_series(spark, tmp_path):
+    from conftest import data_dir
+    forecast.run_forecast_jobs(spark, data_dir("sf0.01"), status_path=f"{tmp_path}/status")
+    status = {(r["job_id"], r["measure"]): r["status"] for r in spark.read.parquet(f"{tmp_path}/status").collect()}
+    assert status[(123, "total_trx")] == "empty" and "ok" in status.values()
+
+
+def test_templates_take_job_fields_and_fail_alone(spark):
+    """Made-up templates: one reads a job field and the coverage counts, the others are broken before or while running."""
+    from atmpulse.plans import jobs
+    from atmpulse.sources.tables import ROLLUP
+    good = "SELECT timestamp_ntz'2026-01-01 00:00:00' AS t, length(:predict_desc) + :total_in_summary_h1 AS total_trx"
+    failing = "SELECT timestamp_ntz'2026-01-01 00:00:00' AS t, raise_error('x') AS total_trx"
+    table = spark.createDataFrame(
+        [(i, "Y", "four", query, "t", "['total_trx','total_trx']", "WD", 210, "sukses")
+         for i, query in enumerate([good, "SELEC 1", failing, None, good])],
+        "job_id long, is_active string, predict_desc string, query string, column_ds string, column_to_predict string,"
+        "fitur string, isocode int, is_success string")
+    empty = spark.createDataFrame([], ROLLUP)
+    out = jobs.templated_history(table, empty, empty, RunWindow("2026-03-01 10:00:00"), coverage=(0, 3))
+    assert sorted((r["job_id"], r["y"]) for r in out.collect()) == [(0, 7.0), (4, 7.0)]
