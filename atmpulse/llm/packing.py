@@ -38,10 +38,17 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = list(self.tokenizer.get_added_tokens_decoder().values())
-        self.word_ids = BoundedCache(self._encode_word)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids, "<u4").tobytes()
+        self.word_ids = BoundedCache(lambda word: self._encode_words([word])[0])
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids. One call for all costs far less than one for each."""
+        texts = [word.decode("utf-8") for word in words]
+        encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        starts = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded))
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+        cuts = (4 * np.searchsorted(starts, ends)).tolist()
+        return [ids[a:b] for a, b in zip([0, *cuts], cuts)]
 
     def encode(self, text: str) -> bytes:
         """Ids as unsigned 32-bit integers, little-endian."""
@@ -50,7 +57,9 @@ class WordTokenizer:
         # string could appear by it and no letter could combine with a following mark.
         if "<|" not in text and _is_latin(text):
             data = data.lower()
-        return b"".join(map(self.word_ids.__getitem__, data.split()))
+        words = data.split()
+        self.word_ids.learn(words, self._encode_words)
+        return b"".join(map(self.word_ids.__getitem__, words))
 
 
 def _is_latin(text: str) -> bool:

@@ -66,10 +66,21 @@ class BoundedCache(dict):
         super().__init__()
         self.compute, self.limit, self.older = compute, limit, {}
 
-    def __missing__(self, key):
-        if len(self) >= self.limit:
+    def _make_room(self, entries: int) -> None:
+        if self and len(self) + entries > self.limit:
             self.older = dict(self)
             self.clear()
+
+    def learn(self, keys, compute_all) -> None:
+        """Computes the values of all unknown ``keys`` by one call, for use right after."""
+        new = [key for key in set(keys) if key not in self and key not in self.older]
+        if new:
+            values = compute_all(new)
+            self._make_room(len(new))
+            self.update(zip(new, values))
+
+    def __missing__(self, key):
+        self._make_room(1)
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
