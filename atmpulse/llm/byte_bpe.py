@@ -73,12 +73,14 @@ class BacktrackingEncoder:
         """Token ids of one piece (one character per byte)."""
         # Mostly the longest tokens from the left may all stand together.
         longest = [token for _, (token, _) in self.automaton.iter_long(piece)]
-        if all(map(self.may_follow, longest, longest[1:])):
+        fits = list(map(self.may_follow, longest, longest[1:]))
+        if all(fits):
             return longest
-        # Else the walk goes back: a token that cannot stay gives way to the next shorter one.
-        tokens: list[int] = []
+        # Else the walk goes back from the first that may not: it gives way to the next shorter token.
+        stay = fits.index(False) + 1
+        tokens, token = longest[:stay], self.shorter[longest[stay]]
+        at = sum(map(self.lengths.__getitem__, tokens))
         fails = bytearray(len(piece) + 1)
-        at, token = 0, self._longest(piece, 0)
         while at < len(piece):
             if token is None:
                 # What comes before a position has one encoding, so a position that failed once always does.
