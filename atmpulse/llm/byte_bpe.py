@@ -14,6 +14,7 @@ Null texts encode to empty ids, null ids decode to an empty text.
 from __future__ import annotations
 
 from functools import lru_cache
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -21,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from atmpulse.llm.splitting import pieces, special_pattern, units
-from atmpulse.llm.vocabulary import BoundedCache, Vocabulary, load_vocabulary
+from atmpulse.llm.splitting import byte_string, pieces, special_pattern, units
+from atmpulse.llm.vocabulary import CACHED_WORDS, BoundedCache, Vocabulary, load_vocabulary
 
 NEVER = 1 << 60
 
@@ -33,15 +34,21 @@ class BacktrackingEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.automaton = ahocorasick.Automaton()
+        # The longest token that each beginning of a token starts with.
+        self.starts: dict[str, int | None] = {"": None}
         for token, token_id in vocabulary.symbols.items():
-            self.automaton.add_word(token, (token_id, len(token)))
+            self.automaton.add_word(token, token_id)
+            for end in range(1, len(token) + 1):
+                part = token[:end]
+                if part not in self.starts:
+                    self.starts[part] = vocabulary.symbols.get(part, self.starts[part[:-1]])
         self.automaton.make_automaton()
         self.lengths = {i: len(token) for i, token in vocabulary.tokens.items()}
         self.longest = max(self.lengths.values())
-        self.shorter = {i: self._prefix(token, len(token) - 1) for i, token in vocabulary.tokens.items()}
-        self.may_follow = lru_cache(maxsize=1 << 18)(self._may_follow)
-        self.piece_ids = BoundedCache(lambda piece: np.array(self.encode_piece(piece), "<u4").tobytes())
-        self.unit_ids = BoundedCache(lambda unit: b"".join(map(self.piece_ids.__getitem__, pieces(unit))))
+        self.shorter = {i: self.starts[token[:-1]] for i, token in vocabulary.tokens.items()}
+        self.edge = lru_cache(maxsize=None)(self._edge)
+        self.fitting = lru_cache(maxsize=1 << 19)(self._fitting)
+        self.unit_ids = BoundedCache(self._encode_unit, CACHED_WORDS)
         self.split_special = special_pattern(vocabulary.special).split
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -54,56 +61,64 @@ class BacktrackingEncoder:
             ends = self.vocabulary.rank[token]
             token = self.vocabulary.halves[token][side]
 
-    def _may_follow(self, left: int, right: int) -> bool:
+    def may_follow(self, left: int, right: int) -> bool:
         """Whether merging never joins the two tokens across their border.
 
         Of equal ranks the leftmost merge goes first: a merge inside the left
         token wins against one across the border, and loses inside the right.
         """
         merges = self.vocabulary.merges
-        starts = self._edge(right, 0)
-        for a, a_ends in self._edge(left, 1):
+        starts = self.edge(right, 0)
+        for a, a_ends in self.edge(left, 1):
             for b, b_ends in starts:
                 merge = merges.get((a, b))
                 if merge and merge[0] < a_ends and merge[0] <= b_ends:
                     return False
         return True
 
+    def _fitting(self, left: int, right: int | None) -> int | None:
+        """The longest token that may follow ``left``, of ``right`` and the tokens it starts with."""
+        while right is not None and not self.may_follow(left, right):
+            right = self.shorter[right]
+        return right
+
     def encode_piece(self, piece: str) -> list[int]:
         """Token ids of one piece (one character per byte)."""
         # Mostly the longest tokens from the left may all stand together.
-        longest = [token for _, (token, _) in self.automaton.iter_long(piece)]
-        fits = list(map(self.may_follow, longest, longest[1:]))
-        if all(fits):
+        longest = [token for _, token in self.automaton.iter_long(piece)]
+        fits = list(map(self.fitting, longest, longest[1:]))
+        if fits == longest[1:]:
             return longest
-        # Else the walk goes back from the first that may not: it gives way to the next shorter token.
-        stay = fits.index(False) + 1
-        tokens, token = longest[:stay], self.shorter[longest[stay]]
-        at = sum(map(self.lengths.__getitem__, tokens))
+        # Else the walk goes on from the first that may not, with the next shorter token that may.
+        stay = next(i for i, fit in enumerate(fits, 1) if fit != longest[i])
+        tokens, token = longest[:stay], fits[stay - 1]
+        lengths, shorter, fitting = self.lengths, self.shorter, self.fitting
+        at = sum(map(lengths.__getitem__, tokens))
         fails = bytearray(len(piece) + 1)
-        while at < len(piece):
+        while True:
             if token is None:
                 # What comes before a position has one encoding, so a position that failed once always does.
                 fails[at] = 1
                 last = tokens.pop()
-                at, token = at - self.lengths[last], self.shorter[last]
-            elif not fails[at + self.lengths[token]] and (not tokens or self.may_follow(tokens[-1], token)):
-                tokens.append(token)
-                at += self.lengths[token]
-                token = self._longest(piece, at)
+                at, token = at - lengths[last], shorter[last]
+            elif fails[at + lengths[token]]:
+                token = shorter[token]
             else:
-                token = self.shorter[token]
-        return tokens
-
-    def _longest(self, piece: str, at: int) -> int | None:
-        part = piece[at:at + self.longest]
-        return self._prefix(part, self.automaton.longest_prefix(part))
-
-    def _prefix(self, part: str, size: int) -> int | None:
-        """The longest token that ``part`` starts with, of at most ``size`` characters."""
-        while size and part[:size] not in self.vocabulary.symbols:
-            size -= 1
-        return self.vocabulary.symbols[part[:size]] if size else None
+                tokens.append(token)
+                at += lengths[token]
+                if at == len(piece):
+                    return tokens
+                part = piece[at:at + self.longest]
+                token = self.starts[part[:self.automaton.longest_prefix(part)]]
+            if tokens:
+                token = fitting(tokens[-1], token)
+
+    def _encode_unit(self, unit: str) -> bytes:
+        parts = pieces(unit)
+        if len(parts) > 1:
+            return b"".join(map(self.unit_ids.__getitem__, parts))
+        ids = self.encode_piece(byte_string(unit))
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text; special strings become their own tokens."""
@@ -113,7 +128,7 @@ class BacktrackingEncoder:
         out = []
         for i, part in enumerate(self.split_special(text)):
             if i % 2:
-                out.append(np.array([self.vocabulary.special[part]], "<u4").tobytes())
+                out.append(pack("<I", self.vocabulary.special[part]))
             else:
                 out.extend(map(ids.__getitem__, units(part)))
         return b"".join(out)

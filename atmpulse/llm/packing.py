@@ -22,14 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
-from atmpulse.llm.vocabulary import BoundedCache
+from atmpulse.llm.vocabulary import CACHED_WORDS, BoundedCache
 from atmpulse.session import materialize
 
 # What one task packs: about so many sequences, and no more than so many pieces.
 TASK_SEQUENCES = 4_000
 TASK_PIECES = 1_000_000
-# About 100 MB in each Python process, and at most twice that.
-CACHED_WORDS = 500_000
 
 
 class WordTokenizer:
@@ -40,7 +38,7 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = list(self.tokenizer.get_added_tokens_decoder().values())
-        self.word_ids = BoundedCache(lambda word: self._encode_words([word])[0], limit=CACHED_WORDS)
+        self.word_ids = BoundedCache(lambda word: self._encode_words([word])[0], CACHED_WORDS)
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """Each word's ids. One call for all costs far less than one for each."""

@@ -3,7 +3,8 @@
 A text is first cut at its special strings, then into units (a run of
 non-space characters with the one space before it, or a run of white space).
 Units repeat far more often than texts, so callers cache what they compute
-per unit. ``pieces`` cuts a unit further, into words, numbers and signs.
+per unit. ``pieces`` cuts a unit further, into words, numbers and signs; a
+piece is itself a unit of one piece, so one cache serves both.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ _PIECES = regex.compile(
     f"| ?[^{WHITE_SPACE}\\p{{L}}\\p{{N}}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 
 units = _UNITS.findall
+pieces = _PIECES.findall
 
 
-def pieces(unit: str) -> list[str]:
-    """The unit's pieces, each as a string with one character per UTF-8 byte."""
-    return [piece.encode("utf-8").decode("latin-1") for piece in _PIECES.findall(unit)]
+def byte_string(piece: str) -> str:
+    """The piece with one character per UTF-8 byte."""
+    return piece if piece.isascii() else piece.encode("utf-8").decode("latin-1")
 
 
 def special_pattern(special: dict[str, int]) -> re.Pattern:

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from atmpulse.llm.splitting import pieces, special_pattern, units
-from atmpulse.llm.vocabulary import BoundedCache, Vocabulary, load_vocabulary
+from atmpulse.llm.splitting import byte_string, pieces, special_pattern, units
+from atmpulse.llm.vocabulary import CACHED_WORDS, BoundedCache, Vocabulary, load_vocabulary
 
 
 class MergeCounter:
@@ -26,8 +26,7 @@ class MergeCounter:
         self.symbols, self.merges = vocabulary.symbols, vocabulary.merges
         self.special = list(vocabulary.special)
         self.split_special = special_pattern(vocabulary.special).split
-        self.piece_counts = BoundedCache(self.count_piece)
-        self.unit_counts = BoundedCache(lambda unit: sum(self.piece_counts[p] for p in pieces(unit)))
+        self.unit_counts = BoundedCache(self._count_unit, CACHED_WORDS)
 
     def count_piece(self, piece: str) -> int:
         """Tokens of one piece (one character per byte)."""
@@ -56,6 +55,10 @@ class MergeCounter:
                 heappush(heap, (merge[0], before[left], merge[1]))
         return size - merged
 
+    def _count_unit(self, unit: str) -> int:
+        parts = pieces(unit)
+        return sum(map(self.unit_counts.__getitem__, parts)) if len(parts) > 1 else self.count_piece(byte_string(unit))
+
     def count(self, text: str) -> int:
         """Tokens of a whole text; a special string counts as one."""
         counts = self.unit_counts.__getitem__

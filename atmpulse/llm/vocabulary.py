@@ -55,6 +55,10 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+# About 100 MB of words and their ids in each Python process, and at most twice that.
+CACHED_WORDS = 500_000
+
+
 class BoundedCache(dict):
     """A dict that computes missing values and holds at most twice ``limit`` entries.
 
