@@ -3,7 +3,7 @@
 * ``upsert_forecasts`` replaces stored forecasts by bucket, type and outcome
   (the message type is not part of the key) and leaves every other stored
   row alone; when two new rows share a key, the higher job id wins.
-* ``publish_forecasts`` writes that upsert over the store at a path.
+* ``publish_forecasts`` applies that upsert to the store at a path, day by day.
 * ``refresh_cycle`` is one run at a point in time: snapshot today, backfill
   yesterday if no summary covers it, forecast every active job and publish.
 """
@@ -19,7 +19,7 @@ from atmpulse.config import DEFAULT_AS_OF
 from atmpulse.functions.buckets import RunWindow
 from atmpulse.operators.rollup import ROLLUP_COLUMNS, TRX_COLUMNS, rollup_with_edges
 from atmpulse.operators.sinks import (overwrite_table, read_or_empty,
-                                      read_table, replace_snapshot, upsert)
+                                      read_table, replace_snapshot, table_exists, upsert)
 from atmpulse.plans.common import clean_transactions, transactions
 from atmpulse.plans.forecast import STATUS_TABLE, forecast_jobs
 from atmpulse.plans.jobs import active_jobs, history_rollup, job_series, templated_history
@@ -28,6 +28,7 @@ from atmpulse.plans.rollups import (SNAPSHOT_TABLE, STOPGAP_TABLE, coverage_coun
                                     write_stopgap)
 from atmpulse.session import materialize
 from atmpulse.sources.tables import FORECAST_STORE, ROLLUP, load_table
+from atmpulse.streaming.kept import upsert_kept
 
 STORE_KEY = ["trx_date", "fitur", "is_success"]
 STORE_COLUMNS = [f.name for f in FORECAST_STORE.fields]
@@ -49,21 +50,25 @@ def upsert_forecasts(store: DataFrame, new_rows: DataFrame) -> DataFrame:
 def publish_forecasts(spark: SparkSession, store_path: str, new_rows: DataFrame) -> DataFrame:
     """Upsert ``new_rows`` into the store at ``store_path``; return the store afterwards.
 
-    The new store is staged in full before it replaces the old one, and a
-    rerun with the same new rows writes the same store.
+    The store is partitioned by ``trx_day``, and only the days of the new
+    rows are read and written. A store without that column is first laid out
+    by day. A rerun with the same new rows writes the same store.
     """
-    store = read_or_empty(spark, store_path, FORECAST_STORE)
-    overwrite_table(upsert_forecasts(store, new_rows), store_path)
-    return read_table(spark, store_path, FORECAST_STORE)
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("trx_day", F.to_date("trx_date"))
 
+    if table_exists(spark, store_path):
+        store = read_table(spark, store_path, FORECAST_STORE)
+        if "trx_day" not in store.columns:
+            overwrite_table(by_day(store).repartition("trx_day"), store_path, ["trx_day"])
+    upsert_kept(by_day(winning_rows(new_rows)), store_path, STORE_KEY, "trx_day")
+    return read_or_empty(spark, store_path, FORECAST_STORE).select(*STORE_COLUMNS)
 
-def covered_days(summary: DataFrame, isocode: int = 210, max_days: int = 100_000) -> list:
+
+def covered_days(summary: DataFrame, isocode: int = 210) -> list:
     """Days the long-term summary covers (one small row per day reaches the driver)."""
     days = [r[0] for r in summary.where(F.col("isocode") == F.lit(isocode))
-                                 .select(F.to_date("trx_date").alias("d")).distinct()
-                                 .limit(max_days + 1).collect()]
-    if len(days) > max_days:
-        raise ValueError(f"summary covers more than {max_days} days")
+                                 .select(F.to_date("trx_date").alias("d")).distinct().collect()]
     return sorted(days)
 
 

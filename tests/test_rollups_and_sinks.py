@@ -170,6 +170,23 @@ def test_publish_rerun_changes_nothing(spark):
     assert first == second and len(first) == 2
 
 
+def test_publishing_touches_only_the_days_of_new_rows(spark):
+    path = os.path.join(_folder(spark, "store_days"), "store")
+    row = "timestamp_ntz'2026-03-0{} 10:00:00' trx_date, 'WD' fitur, 210 isocode, 'sukses' is_success, {}D total_trx, 1D total_amount"
+    stored = spark.sql(" UNION ALL ".join(f"SELECT {row.format(day, day)}" for day in (1, 2, 5)))
+    undated = spark.sql("SELECT " + row.format(3, 7)).withColumn("trx_date", F.lit(None).cast("timestamp_ntz"))
+    stored.unionByName(undated).write.parquet(path)  # not laid out by day yet
+    cycle.publish_forecasts(spark, path, spark.sql("SELECT " + row.format(2, 20)))
+
+    def files():
+        return {f for f in spark.read.parquet(path).inputFiles() if "trx_day=2026-03-02" not in f}
+    before = files()
+    new = spark.sql(f"SELECT {row.format(2, 22)}").unionByName(undated.withColumn("fitur", F.lit("TF")))
+    out = cycle.publish_forecasts(spark, path, new)
+    assert sorted(r["total_trx"] for r in out.collect()) == [1, 5, 7, 7, 22]
+    assert {f for f in before if "trx_day=2026" in f} <= files()
+
+
 def test_upsert_keys_are_null_safe(spark):
     old = spark.createDataFrame([(None, 1), ("a", 2)], "k string, v int")
     new = spark.createDataFrame([(None, 9)], "k string, v int")
