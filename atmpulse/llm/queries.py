@@ -92,14 +92,8 @@ def run_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_repetition(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's repetition measures and whether it is kept.
-
-    Besides the repetition rules, texts under 10 words fail, and those with
-    over a fifth of their words in repeated 5-word windows.
-    """
-    measured = _table(spark, folder, "documents").select("doc_id", repetition.measure_repetition("text").alias("m")).select("doc_id", "m.*")
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("kept"))
+    """Every document's repetition measures and whether it is kept."""
+    return _table(spark, folder, "documents").select("doc_id", repetition.judge_repetition("text").alias("m")).select("doc_id", "m.*")
 
 
 def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,8 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 GRAM_LIMITS = {5: 0.15, 7: 0.13, 10: 0.10}  # words in a row: largest share of characters
 LINE_LIMIT = 0.20
+LEAST_WORDS = 10
+REPEAT_PERCENT = 20  # largest share of words in repeated 5-word windows
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -90,3 +92,14 @@ def measure_repetition(text: Column | str) -> Column:
         columns = list(zip(*(measure_text(t.as_py() or "") for t in texts))) or [()] * kind.num_fields
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind)], fields=list(kind))
     return measured(text)
+
+
+def judge_repetition(text: Column | str) -> Column:
+    """``measure_repetition`` with the final verdict in ``kept``, and ``base_failed``.
+
+    Besides the repetition rules, texts under ``LEAST_WORDS`` words fail, and
+    those with over ``REPEAT_PERCENT`` of their words in repeated windows.
+    """
+    measured = measure_repetition(text)
+    failed = (measured["n_words"] < LEAST_WORDS) | (100 * measured["n_repeat_words"] > REPEAT_PERCENT * measured["n_words"])
+    return measured.withField("kept", ~failed & measured["kept"]).withField("base_failed", failed)

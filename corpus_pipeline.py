@@ -20,8 +20,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the repetition rules keep."""
-    return docs.where(repetition.measure_repetition("text")["kept"])
+    """Documents that have enough words and little repetition."""
+    return docs.where(repetition.judge_repetition("text")["kept"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
