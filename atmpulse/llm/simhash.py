@@ -29,7 +29,7 @@ BLOCKS = ((0, 21), (21, 21), (42, 22))  # first bit and width
 CODE_BITS, CODE_RADIUS, CHECK_BITS = 23, 3, 11
 GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 MAX_BITS = 4  # what three blocks with one differing bit each way can prove
-# Rows of one anchor that a task compares at once; a fuller anchor is split over several.
+# Rows of one anchor that make up one share; tasks compare two shares of a fuller anchor.
 ANCHOR_ROWS = 50_000
 
 
@@ -181,25 +181,41 @@ def _links_per_anchor(max_bits: int):
     return links
 
 
+def deal_anchors(reached: DataFrame) -> DataFrame:
+    """(anchor, part, fingerprint, nearest): the rows that each task compares.
+
+    An anchor's nearest fingerprints are cut into shares of ``ANCHOR_ROWS``,
+    and so are all of its fingerprints. Every share of the first kind meets
+    every share of the second in a part of its own, where ``nearest`` marks
+    the first.
+    """
+    # Broadcast: the code has 4096 words, so the three blocks have at most 12,288 anchors.
+    shares = reached.groupBy("anchor").agg(
+        F.greatest(F.lit(1), F.ceil(F.count_if("nearest") / ANCHOR_ROWS)).cast("int").alias("homes"),
+        F.ceil(F.count("*") / ANCHOR_ROWS).cast("int").alias("shares"))
+    home = F.pmod(F.xxhash64("fingerprint"), F.col("homes")).cast("int")
+    share = F.pmod(F.xxhash64("fingerprint", F.lit(1)), F.col("shares")).cast("int")
+
+    def part(home: Column, share: Column, nearest: bool) -> Column:
+        return F.struct((home * F.col("shares") + share).alias("part"), F.lit(nearest).alias("nearest"))
+    all_homes = F.sequence(F.lit(0), F.col("homes") - 1)
+    as_home = F.transform(F.sequence(F.lit(0), F.col("shares") - 1), lambda j: part(home, j, True))
+    as_other = F.transform(F.filter(all_homes, lambda i: ~F.col("nearest") | (i != home)), lambda i: part(i, share, False))
+    return reached.join(F.broadcast(shares), "anchor").select(
+        "anchor", "fingerprint", F.explode(F.when(F.col("nearest"), F.concat(as_home, as_other)).otherwise(as_other)).alias("p")
+    ).select("anchor", "p.part", "fingerprint", "p.nearest")
+
+
 def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (u, v) that connect every group of near fingerprints.
 
-    ``fingerprints`` has distinct values in ``fingerprint``. Anchors with more
-    than ``ANCHOR_ROWS`` rows are split: each part holds all fingerprints
-    nearest to the anchor and its share of the others.
+    ``fingerprints`` has distinct values in ``fingerprint``.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
     reached = fingerprints.select("fingerprint", F.explode(_anchor_lists("fingerprint")).alias("a")).select(
         "fingerprint", "a.anchor", "a.nearest")
-    # Broadcast: the code has 4096 words, so the three blocks have at most 12,288 anchors.
-    parts = reached.groupBy("anchor").count().select(
-        "anchor", F.ceil(F.col("count") / ANCHOR_ROWS).cast("int").alias("parts"))
-    share = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
-    dealt = reached.join(F.broadcast(parts), "anchor").withColumn(
-        "part", F.explode(F.when(F.col("nearest"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(share))))
-    columns = ["anchor", "part", "fingerprint", "nearest"]
-    return dealt.select(columns).repartition("anchor", "part").sortWithinPartitions("anchor", "part") \
+    return deal_anchors(reached).repartition("anchor", "part").sortWithinPartitions("anchor", "part") \
         .mapInArrow(_links_per_anchor(max_bits), "u long, v long").distinct()
 
 

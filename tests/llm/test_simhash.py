@@ -78,6 +78,18 @@ def test_groups_match_brute_force(spark, monkeypatch):
         assert {r.node: r.component for r in connected_components(links).collect()} == expected
 
 
+def test_anchor_with_many_nearest_values_is_split(spark, monkeypatch):
+    """No task gets much more than two shares, and all pairs with a nearest value meet."""
+    monkeypatch.setattr(simhash, "ANCHOR_ROWS", 100)
+    reached = spark.createDataFrame([(v, 1, v % 10 > 0) for v in range(1000)], "fingerprint long, anchor int, nearest boolean")
+    parts = {}
+    for r in simhash.deal_anchors(reached).collect():
+        parts.setdefault(r.part, []).append((r.fingerprint, r.nearest))
+    assert max(map(len, parts.values())) < 300
+    met = {(a, b) for rows in parts.values() for a, nearest in rows if nearest for b, _ in rows}
+    assert met == {(a, b) for a in range(1000) if a % 10 for b in range(1000)}
+
+
 def test_long_chain_of_edges(spark):
     order = list(range(200))
     random.Random(3).shuffle(order)
