@@ -23,6 +23,15 @@ def test_held_out_accuracy():
     assert sum((score(t) >= 0.5) == label for t, label in rows[400:]) >= 190
 
 
+def test_word_order():
+    """Texts of the same words differ by their phrases alone."""
+    rng = random.Random(5)
+    phrases = [(f"first{i}", f"second{i}") for i in range(20)]
+    rows = [(" ".join(w for p in rng.choices(phrases, k=40) for w in (p if label else p[::-1])), label) for _ in range(200) for label in (0, 1)]
+    score = scorer(train_quality_model(*map(list, zip(*rows[:300]))))
+    assert sum((score(t) >= 0.5) == label for t, label in rows[300:]) >= 95
+
+
 def test_sample_and_odd_texts(spark):
     """Repeated ids count once, null labels and ids are left out, and null texts score as empty ones."""
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, None), (3, "c"), (None, "d"), (4, "e")], "doc_id long, text string")
