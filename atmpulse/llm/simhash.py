@@ -219,6 +219,13 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
         .mapInArrow(_links_per_anchor(max_bits), "u long, v long").distinct()
 
 
+def fingerprint_groups(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``distinct``, which has every ``fingerprint`` once, with the smallest fingerprint of its group as ``component``."""
+    groups = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
+    return distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+        *(distinct[c] for c in distinct.columns), F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str, text_column: str, shingle_words: int,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """One row per input row: (``id_column``, fingerprint, component_id).
@@ -230,9 +237,22 @@ def near_duplicate_groups(docs: DataFrame, id_column: str, text_column: str, shi
     prints = materialize(docs.select(F.col(id_column).alias("id"),
                                      fingerprint(text_column, shingle_words).alias("fingerprint")), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("least_id")), "distinct-fingerprints")
-    groups = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
-    labelled = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component"))
+    labelled = fingerprint_groups(distinct, max_bits)
     least = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = labelled.join(least, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+
+
+def first_of_groups(docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of ``docs`` for each group of near copies.
+
+    That is the row with the smallest id, null ids last; among rows of one id
+    a digest over all columns decides. Ids may be null or repeated.
+    """
+    digest = F.md5(F.to_json(F.struct("*")).cast("binary"))
+    rows = docs.select(F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), digest.alias("digest")).alias("row"),
+                       fingerprint(text_column, shingle_words).alias("fingerprint"))
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("row").alias("row")), "distinct-fingerprints")
+    first = fingerprint_groups(distinct, max_bits).groupBy("component").agg(F.min("row").alias("row"))
+    return docs.withColumn("_digest", digest).join(first.select(F.col("row.digest").alias("_digest")), "_digest", "left_semi") \
+        .dropDuplicates(["_digest"]).drop("_digest")

@@ -25,15 +25,8 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id.
-
-    Rows that repeat an id are one document. A document with a null id names
-    no group, so all of those stay.
-    """
-    groups = simhash.near_duplicate_groups(docs, "doc_id", "text", shingle_words=4, max_bits=4)
-    chosen = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    """One document of each group of near copies: the one with the smallest id."""
+    return simhash.first_of_groups(docs, "doc_id", "text", shingle_words=4, max_bits=4)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

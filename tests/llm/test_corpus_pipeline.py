@@ -11,3 +11,13 @@ def test_short_and_repeated_texts_are_dropped(spark):
         return " ".join([*phrases, *single, *(f"{phrase} y{i}" for i, phrase in enumerate(phrases))])
     docs = spark.createDataFrame([(1, "only five words in here"), (2, text(5, 5, 5, 6)), (3, text(5, 5, 5, 5)), (4, None)], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.drop_repetitive(spark, docs, "").collect()] == [3]
+
+
+def test_one_document_of_each_group_stays(spark):
+    """Also where ids are null or shared by different texts."""
+    a, b, c = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
+    rows = [(1, a, "x"), (1, b, "x"), (1, b, "x"), (1, b, "y"), (2, a, "x"), (None, a, "x"), (None, c, "x"), (None, c, "x"), (None, c, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(a, 1), (b, 1), (c, None)]
