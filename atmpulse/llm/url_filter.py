@@ -42,10 +42,14 @@ class Rule:
         return self.host + self.path
 
 
+def _after_scheme(url: Column) -> Column:
+    start = F.locate("://", url)
+    return F.when(start > 0, F.substring(url, start + 3, F.length(url))).otherwise("")
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty for null or without ``://``."""
-    start = F.locate("://", url)
-    rest = F.when(start > 0, F.substring(url, start + 3, F.length(url))).otherwise("")
+    rest = _after_scheme(url)
     host = F.translate(F.regexp_extract(rest, "^[^/?#]*", 0), ascii_uppercase, ascii_lowercase)
     return host, F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
 
@@ -59,9 +63,9 @@ def _first_fit(rules: Sequence[Rule], value) -> Column:
     return found
 
 
-def _spelling() -> Column:
-    """Host and path in 30 characters: letters, 0 for a number, ``.``, ``-``, ``/`` and ``_`` for anything else."""
-    text = F.lower(F.concat("host", "path"))
+def _spelling(url: Column) -> Column:
+    """All after ``://``, query and fragment included, in few characters: letters, 0 for a number, ``.``, ``-``, ``/`` and ``_`` for anything else."""
+    text = F.lower(_after_scheme(url))
     return F.regexp_replace(F.regexp_replace(text, "[0-9]+", "0"), "[^a-z0./-]", "_")
 
 
@@ -106,9 +110,9 @@ def judge_urls(pages: DataFrame, url_column: str, rules: Sequence[Rule], false_b
     accepted URLs and is never below 0; without such URLs it is 0.
     """
     host, path = host_and_path(F.col(url_column))
-    judged = pages.withColumns({"host": host, "path": path})
+    judged = pages.withColumns({"host": host, "path": path, "_spelling": _spelling(F.col(url_column))})
     judged = judged.withColumns({"rule": _first_fit(rules, lambda r: F.lit(str(r))),
-                                 "verdict": _first_fit(rules, lambda r: F.lit(r.verdict)), "_spelling": _spelling()})
+                                 "verdict": _first_fit(rules, lambda r: F.lit(r.verdict))})
     spellings = materialize(judged.groupBy(F.col("_spelling").alias("spelling")).agg(
         F.count_if(F.col("verdict") == "allow").alias("allowed"), F.count_if(F.col("verdict") == "block").alias("blocked")), "url-spellings")
     trains = F.pmod(F.xxhash64("spelling"), F.lit(HELD_OUT)) > 0

@@ -56,3 +56,13 @@ def test_model_judges_what_rules_leave(spark):
     pages = spark.createDataFrame([(u,) for u in [*good, *bad, *unknown]], "url string")
     out = {r.url: r.verdict for r in judge_urls(pages, "url", RULES).collect()}
     assert {u: out[u] for u in unknown} == unknown
+
+
+def test_query_string_counts(spark):
+    """The same page is judged by what its query string says."""
+    good = [f"http://site.org/fr/?topic={a}-{b}" for a in ("garden", "library", "museum", "history") for b in ("tour", "guide", "hours", "map", "news")]
+    bad = [f"http://site.net/fr/?topic={a}-{b}" for a in ("casino", "pills", "jackpot", "viagra") for b in ("cheap", "win", "bonus", "buy", "xxx")]
+    unknown = {"http://site.example/fr/?topic=pills-casino": "block", "http://site.example/fr/?topic=museum-garden": "allow"}
+    pages = spark.createDataFrame([(u,) for u in [*good, *bad, *unknown] for _ in range(5)], "url string")
+    out = {r.url: r.verdict for r in judge_urls(pages, "url", RULES).collect()}
+    assert {u: out[u] for u in unknown} == unknown
