@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmpulse.llm import byte_bpe, chat_tree, packing, quality, repetition, simhash, token_counts, vector_tree, warc
+from atmpulse.llm import (byte_bpe, chat_tree, jaccard_join, packing, phrases, quality, repetition, simhash, token_counts,
+                          vector_tree, warc)
 from atmpulse.llm.url_filter import Rule, judge_urls
 from atmpulse.session import checkpoint_root
 
@@ -124,3 +125,14 @@ def run_archives(spark: SparkSession, folder: str) -> DataFrame:
     archives = warc.new_archive_folder(checkpoint_root(spark))
     warc.write_archives(_table(spark, folder, "pages"), archives, date="2026-01-01T00:00:00Z")
     return warc.read_archives(spark, archives, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def run_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return phrases.collocations(_table(spark, folder, "documents"), "text", "lang").withColumnRenamed("language", "lang")
+
+
+def run_jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of 3-word shingles and the group that agrees with it in 90 percent of them."""
+    return jaccard_join.jaccard_groups(_table(spark, folder, "documents"), "doc_id", "text", gram_words=3, percent=90) \
+        .withColumnRenamed("n_grams", "n_shingles")

@@ -55,38 +55,55 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-# About 100 MB of words and their ids in each Python process, and at most twice that.
+# At most about 100 MB of words and their ids in each Python process, and twice that with the older generation.
 CACHED_WORDS = 500_000
+# Longer words are computed anew each time, so that a cache's bytes are bounded by its entries.
+LONGEST_CACHED = 64
 
 
 class BoundedCache(dict):
     """A dict that computes missing values and holds at most twice ``limit`` entries.
 
     A full dict becomes the older generation; what is still asked for moves
-    on from there, so frequent keys are not computed again.
+    on from there, so frequent keys are not computed again. Of all caches in
+    a process only the one in use keeps its entries: Python workers are
+    reused, and a worker that goes on to another operation needs the memory.
     """
 
+    in_use: BoundedCache | None = None
+
     def __init__(self, compute, limit: int = 250_000):
         super().__init__()
         self.compute, self.limit, self.older = compute, limit, {}
 
     def _make_room(self, entries: int) -> None:
+        if BoundedCache.in_use is not self:
+            if BoundedCache.in_use is not None:
+                BoundedCache.in_use.free()
+            BoundedCache.in_use = self
         if self and len(self) + entries > self.limit:
             self.older = dict(self)
             self.clear()
 
+    def free(self) -> None:
+        """Forgets all entries."""
+        self.clear()
+        self.older = {}
+
     def learn(self, keys, compute_all) -> None:
         """Computes the values of all unknown ``keys`` by one call, for use right after."""
-        new = [key for key in set(keys) if key not in self and key not in self.older]
+        new = [key for key in set(keys) if key not in self and key not in self.older and len(key) <= LONGEST_CACHED]
         if new:
             values = compute_all(new)
             self._make_room(len(new))
             self.update(zip(new, values))
 
     def __missing__(self, key):
-        self._make_room(1)
+        if len(key) > LONGEST_CACHED:
+            return self.compute(key)
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
+        self._make_room(1)
         self[key] = value
         return value
