@@ -71,6 +71,14 @@ def choose_pivots(word: str, places: list[int], order: dict[str, int]) -> tuple[
     return best[1], best[2]
 
 
+def letter_parity(word: str) -> int:
+    """A signed 64-bit number with a bit set for every letter that stands an odd number of times; one edit changes two at most."""
+    parity = 0
+    for letter in word:
+        parity ^= 1 << (ord(letter) & 63)
+    return parity - (parity >> 63 << 64)
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near) for all pairs of words that differ by one inserted, deleted or replaced code point, both ways.
 
@@ -80,21 +88,24 @@ def near_words(words: DataFrame) -> DataFrame:
     holders = words.select(F.explode(F.array_distinct(bigrams)).alias("bigram")).groupBy("bigram").count()
     order = {row["bigram"]: rank for rank, row in enumerate(holders.orderBy("count", "bigram").collect())}  # 8100 rows at most
 
-    @F.arrow_udf("struct<looks_for:array<string>,found_by:array<string>>")
+    @F.arrow_udf("struct<odd_letters:bigint,looks_for:array<string>,found_by:array<string>>")
     def keys(batch: pa.Array) -> pa.Array:
-        looks_for, found_by = [], []
+        odd_letters, looks_for, found_by = [], [], []
         for word in batch.to_pylist():
             places = rarest_bigrams(word, order)
             first, second = choose_pivots(word, places, order)
+            odd_letters.append(letter_parity(word))
             looks_for.append([word[:first + 2] + "-", "-" + word[second:]])
             found_by.append([key for place in places for key in (word[:place + 2] + "-", "-" + word[place:])])
         kind = pa.list_(pa.string())
-        return pa.StructArray.from_arrays([pa.array(looks_for, kind), pa.array(found_by, kind)], ["looks_for", "found_by"])
+        return pa.StructArray.from_arrays([pa.array(odd_letters, pa.int64()), pa.array(looks_for, kind), pa.array(found_by, kind)], ["odd_letters", "looks_for", "found_by"])
 
     keyed = materialize(words.select("word", keys("word").alias("keys")), "bigram-keys")
-    looking = keyed.select("word", F.length("word").alias("size"), F.explode("keys.looks_for").alias("key"))
-    found = keyed.select(F.col("word").alias("near"), F.length("word").alias("near_size"), F.explode("keys.found_by").alias("key"))
+    looking = keyed.select("word", F.length("word").alias("size"), F.col("keys.odd_letters").alias("odd"), F.explode("keys.looks_for").alias("key"))
+    found = keyed.select(F.col("word").alias("near"), F.length("word").alias("near_size"), F.col("keys.odd_letters").alias("near_odd"),
+                         F.explode("keys.found_by").alias("key"))
     pairs = looking.join(found, (looking["key"] == found["key"]) & (F.abs(F.col("size") - F.col("near_size")) <= 1)
+                         & (F.bit_count(F.col("odd").bitwiseXOR(F.col("near_odd"))) <= 2)  # spares most of the next test
                          & (F.levenshtein("word", "near", 1) == 1)).select("word", "near")
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
 
