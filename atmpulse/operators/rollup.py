@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atmpulse.config import (BUCKET_MINUTES, SUCCESS_CODES,
@@ -32,9 +32,12 @@ TRX_COLUMNS = ["tanggal", "fitur", "isocode", "responcode", "amount"]
 
 def rollup_30m(trx: DataFrame, width: int = BUCKET_MINUTES,
                success_codes: Sequence[str] = SUCCESS_CODES,
-               system_codes: Sequence[str] = SYSTEM_FAILURE_CODES) -> DataFrame:
+               system_codes: Sequence[str] = SYSTEM_FAILURE_CODES,
+               more: dict[str, Column] | None = None) -> DataFrame:
     """Roll transactions (``tanggal, fitur, isocode, responcode, amount``) up.
 
+    ``more`` names further aggregates of every group, to append.
+
     Rows without a time are skipped. ``total_amount`` skips NULL amounts and
     is NULL when every amount of the group is NULL.
     """
@@ -42,10 +45,11 @@ def rollup_30m(trx: DataFrame, width: int = BUCKET_MINUTES,
                .groupBy(floor_to_bucket("tanggal", width).alias("trx_date"),
                         "fitur", "isocode", "responcode")
                .agg(F.count(F.lit(1)).alias("total_trx"),
-                    F.sum("amount").cast("decimal(28,2)").alias("total_amount"))
+                    F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
+                    *[column.alias(name) for name, column in (more or {}).items()])
                .withColumn("is_success",
                            classify_outcome("responcode", success_codes, system_codes))
-               .select(*ROLLUP_COLUMNS))
+               .select(*ROLLUP_COLUMNS, *(more or {})))
 
 
 def rollup_with_edges(trx: DataFrame, width: int = BUCKET_MINUTES) -> DataFrame:

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# A table's old version while its new one takes its place, and once it has.
+MOVED_ASIDE, PREVIOUS = "._moved-", "._previous-"
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -30,12 +34,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _recover_table(spark: SparkSession, path: str) -> None:
+    """Bring a table back whose replacement stopped after the old version had moved aside."""
+    fs, target = _hadoop_path(spark, path)
+    if fs.exists(target) or not fs.exists(target.getParent()):
+        return
+    begins = f"{target.getName()}{MOVED_ASIDE}"
+    aside = [s for s in fs.listStatus(target.getParent()) if s.getPath().getName().startswith(begins)]
+    if aside:
+        fs.rename(max(aside, key=lambda s: s.getModificationTime()).getPath(), target)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a written Parquet table (data files or partitions).
 
     A plain write leaves a ``_SUCCESS`` marker; a dynamic partition overwrite
-    leaves only partition folders, so either counts.
+    leaves only partition folders, so either counts. A table whose
+    replacement was interrupted is restored first.
     """
+    _recover_table(spark, path)
     fs, hpath = _hadoop_path(spark, path)
     if not fs.exists(hpath):
         return False
@@ -86,18 +103,24 @@ def _swap_in(spark: SparkSession, staging: str, path: str) -> None:
     """Put the complete table at ``staging`` in the place of the one at ``path``.
 
     The old table moves aside first and comes back if the new one cannot take
-    its place. It is kept as ``<path>._previous-<id>``, for its owner to remove.
+    its place, or after a stop when the table is next looked for. It is kept
+    as ``<path>._previous-<id>``, for its owner to remove.
     """
+    _recover_table(spark, path)
     fs, target = _hadoop_path(spark, path)
     _, new = _hadoop_path(spark, staging)
-    _, previous = _hadoop_path(spark, f"{path.rstrip('/')}._previous-{uuid.uuid4().hex[:12]}")
+    name = uuid.uuid4().hex[:12]
+    _, aside = _hadoop_path(spark, f"{path.rstrip('/')}{MOVED_ASIDE}{name}")
+    _, previous = _hadoop_path(spark, f"{path.rstrip('/')}{PREVIOUS}{name}")
     had_old = fs.exists(target)
-    if had_old and not fs.rename(target, previous):
+    if had_old and not fs.rename(target, aside):
         raise OSError(f"cannot move the table at {path} aside")
     if not fs.rename(new, target):
         if had_old:
-            fs.rename(previous, target)
+            fs.rename(aside, target)
         raise OSError(f"cannot move the new table to {path}")
+    if had_old:
+        fs.rename(aside, previous)
     spark.catalog.refreshByPath(path)
 
 

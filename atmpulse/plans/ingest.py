@@ -1,9 +1,11 @@
 """Loading the raw feeds into clean tables.
 
-* ``ingest_atm_trx`` keeps one row per transaction (its first copy), sends
-  rows without a time or message type to a quarantine, and writes the rest
-  to a table partitioned by transaction day, so every later job reads only
-  the days it needs.
+* ``ingest_atm_trx`` keeps one row per transaction (its first copy) and writes
+  it once, into a table partitioned by state and transaction day: accepted
+  rows, of which every later job reads only the days it needs, and the
+  quarantine of rows without a time or message type.
+* ``load_arrivals`` does the same for one window of arrival times, beside
+  what earlier windows have brought.
 * ``ingest_switch_messages`` parses the JSON messages of the second switch
   feed into the same transaction shape, validating each message and
   quarantining the ones that fail with the first failed check.
@@ -18,16 +20,24 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from atmpulse.functions.buckets import ntz_literal, parse_time
 from atmpulse.functions.json_paths import flatten_json_column
 from atmpulse.operators.dedup import first_copies
 from atmpulse.operators.rollup import TRX_COLUMNS, rollup_30m
-from atmpulse.operators.sinks import read_table, split_rejects
+from atmpulse.operators.sinks import overwrite_table, read_or_empty, read_table, split_rejects, table_exists
 from atmpulse.plans.common import transactions
 from atmpulse.session import run_dir
 from atmpulse.sources.tables import ATM_TRX, load_table
 
 ATM_COLUMNS = [f.name for f in ATM_TRX.fields]
+
+# The loaded log: a row's state (accepted or rejected), its day, and the load that brought it.
+LOG_TABLE = "atm_trx_log"
+LOG_PARTITIONS = ["state", "trx_day", "loaded"]
+LOG_ROW = T.StructType([*ATM_TRX.fields, T.StructField("reject_reason", T.StringType()),
+                        T.StructField("trx_day", T.DateType()), T.StructField("loaded", T.StringType())])
 MESSAGE_COLUMNS = ["msg_id", "tanggal", "terminal_id", "fitur", "isocode", "responcode",
                    "amount", "stan", "rrn", "received_at"]
 
@@ -53,33 +63,63 @@ def classify_atm_rows(raw: DataFrame) -> DataFrame:
             .withColumn("reject_reason", atm_reject_reason()))
 
 
-def ingest_atm_trx(raw: DataFrame, table_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write accepted first copies by day and rejected ones to the quarantine.
+def accepted_path(log_path: str) -> str:
+    """The folder of the log's accepted rows, itself a table partitioned by day."""
+    return os.path.join(log_path, "state=accepted")
+
+
+def read_log(spark: SparkSession, log_path: str, state: str = "accepted") -> DataFrame:
+    """The loaded log's rows of one state, with their day and load."""
+    return read_or_empty(spark, os.path.join(log_path, f"state={state}"), LOG_ROW)
+
+
+def _log_rows(classified: DataFrame, load: str) -> DataFrame:
+    """Classified rows as the log holds them; large days are dealt to several files."""
+    state = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
+    return classified.withColumn("loaded", F.lit(load)).select(*LOG_ROW.names, state.alias("state")).hint("rebalance", *LOG_PARTITIONS)
+
 
-    The classified rows are written once to a staging table under the
-    quarantine path's parent, cutting the lineage, and both outputs are
-    taken from it; both writes replace their targets, so a rerun on the same
-    input gives the same tables. Returns (accepted, rejected) as read back.
+def ingest_atm_trx(raw: DataFrame, log_path: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the loaded log with all transactions of ``raw``.
+
+    Returns (accepted, rejected) rows. A rerun on the same input gives the
+    same table, and a failed run leaves the old one.
     """
+    overwrite_table(_log_rows(classify_atm_rows(raw), "all"), log_path, LOG_PARTITIONS)
     spark = raw.sparkSession
-    classified = classify_atm_rows(raw)
-    staged_path = quarantine_path.rstrip("/") + "._classified"
-    classified.write.mode("overwrite").partitionBy("trx_day").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    accepted, rejected = split_rejects(staged)
-    (accepted.select(*ATM_COLUMNS, "trx_day").write.mode("overwrite")
-             .partitionBy("trx_day").parquet(table_path))
-    (rejected.select("trx_id", "reject_reason", "ingested_at")
-             .write.mode("overwrite").parquet(quarantine_path))
-    return (read_table(spark, table_path).select(*ATM_COLUMNS, "trx_day"),
-            read_table(spark, quarantine_path))
+    return (read_log(spark, log_path).select(*ATM_COLUMNS, "trx_day"),
+            read_log(spark, log_path, "rejected").select("trx_id", "reject_reason", "ingested_at"))
+
+
+def load_arrivals(raw: DataFrame, log_path: str, from_time: str | None, to_time: str) -> str:
+    """Add the transactions that arrived from ``from_time`` until before ``to_time``; return the load's name.
+
+    A transaction that an earlier load has seen, accepted or rejected, adds
+    nothing. Load windows in order of time. Every row names the load that
+    brought it, and a load overwrites only its own rows, so repeating one,
+    after a stop or by mistake, neither loses nor repeats anything.
+    """
+    end = parse_time(to_time)
+    arrived = F.col("ingested_at") < ntz_literal(end)
+    load = f"until-{end:%Y%m%dT%H%M%S%f}"
+    if from_time is not None:
+        begin = parse_time(from_time)
+        arrived &= F.col("ingested_at") >= ntz_literal(begin)
+        load = f"from-{begin:%Y%m%dT%H%M%S%f}-{load}"
+    window = raw.where(arrived)
+    new = classify_atm_rows(window)
+    if table_exists(raw.sparkSession, log_path):
+        # Earlier ids that arrive again are few: the long table is only looked through for them.
+        held = raw.sparkSession.read.schema(LOG_ROW).parquet(log_path).where(F.col("loaded") != load).select("trx_id")
+        again = held.join(window.select("trx_id").distinct(), "trx_id", "left_semi")
+        new = new.join(again, "trx_id", "left_anti")
+    _log_rows(new, load).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*LOG_PARTITIONS).parquet(log_path)
+    return load
 
 
 def run_ingest_atm_trx(spark: SparkSession, source_dir: str, tables_dir: str | None = None) -> DataFrame:
     tables_dir = tables_dir or run_dir(spark, source_dir, "ingest_atm_trx")
-    accepted, _ = ingest_atm_trx(load_table(spark, source_dir, "atm_trx"),
-                                 os.path.join(tables_dir, "atm_trx_clean"),
-                                 os.path.join(tables_dir, "atm_trx_quarantine"))
+    accepted, _ = ingest_atm_trx(load_table(spark, source_dir, "atm_trx"), os.path.join(tables_dir, LOG_TABLE))
     return accepted
 
 

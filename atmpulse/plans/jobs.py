@@ -36,7 +36,6 @@ from atmpulse.sources.tables import ROLLUP, load_table
 # A bracketed list of quoted names: ['a','b'] or ["a", "b"].
 _QUOTED = r"""(?:'[^']*'|"[^"]*")"""
 MEASURE_LIST = rf"^\s*\[\s*{_QUOTED}(?:\s*,\s*{_QUOTED})*\s*\]\s*$"
-_NAME = r"""['"]([^'"]*)['"]"""
 
 HISTORY = "job_id bigint, measure string, ds timestamp_ntz, y double"
 
@@ -47,7 +46,8 @@ def parse_jobs(jobs: DataFrame) -> DataFrame:
     """One row per job with its status and parsed measure list."""
     text = F.col("column_to_predict")
     parses = F.coalesce(text.rlike(MEASURE_LIST), F.lit(False))
-    measures = F.when(parses, F.regexp_extract_all(text, F.lit(_NAME), 1))
+    quoted = F.regexp_extract_all(text, F.lit(_QUOTED), 0)
+    measures = F.when(parses, F.transform(quoted, lambda name: F.substring(name, F.lit(2), F.length(name) - 2)))
     known = F.array(*[F.lit(m) for m in KNOWN_MEASURES])
     unknown = F.size(F.array_except(measures, known)) > 0
     status = (F.when(~F.coalesce(F.col("is_active") == "Y", F.lit(False)), F.lit("inactive"))

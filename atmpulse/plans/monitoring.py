@@ -24,7 +24,7 @@ from atmpulse.sources.tables import load_table
 MONEY = "decimal(28,2)"
 
 
-def _approved_wd():
+def approved_withdrawal():
     """True for an approved withdrawal (type exactly 'WD', code exactly '00')."""
     return F.coalesce((F.col("fitur") == "WD") & (F.col("responcode") == "00"), F.lit(False))
 
@@ -148,7 +148,7 @@ def run_forecast_accuracy(spark: SparkSession, source_dir: str, first_day: str =
 
 def terminal_daily(rows: DataFrame) -> DataFrame:
     """Per terminal and day: counts per outcome and cash of approved withdrawals."""
-    wd = F.when(_approved_wd(), F.col("amount"))
+    wd = F.when(approved_withdrawal(), F.col("amount"))
     return (rows.groupBy("terminal_id", "trx_day")
                 .agg(F.count(F.lit(1)).alias("total"), *outcome_counts("is_success"),
                      F.coalesce(F.sum(wd), F.lit(0)).cast(MONEY).alias("wd_amount")))
@@ -192,7 +192,7 @@ def run_region_rollup_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def withdrawals_per_terminal_day(rows: DataFrame) -> DataFrame:
     """Cash of approved withdrawals per terminal and day (NULL amounts skipped)."""
-    return (rows.where(_approved_wd() & F.col("amount").isNotNull() & F.col("terminal_id").isNotNull())
+    return (rows.where(approved_withdrawal() & F.col("amount").isNotNull() & F.col("terminal_id").isNotNull())
                 .groupBy("terminal_id", "trx_day")
                 .agg(F.sum("amount").cast(MONEY).alias("wd_amount")))
 

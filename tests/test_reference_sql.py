@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from atmpulse.plans import forecast, ingest, jobs, loading, monitoring, rollups
+from atmpulse.plans import arrivals, forecast, incidents, ingest, jobs, loading, monitoring, outages, rollups, versions
 from atmpulse.plans.sql import reference_sql
 from conftest import assert_same_rows, data_dir, duckdb_rows
 
@@ -55,6 +55,12 @@ JOBS = {
     "job_history": jobs.run_job_history,
     "forecast_trend_linear": forecast.run_forecast_trend_linear,
     "forecast_jobs_linear": forecast.run_forecast_jobs_linear,
+    "incremental_refresh": arrivals.run_incremental_refresh,
+    "failure_recovery": incidents.run_failure_recovery,
+    "anomaly_incidents": incidents.run_anomaly_incidents,
+    "summary_versions": versions.run_summary_versions,
+    "concurrent_outages": outages.run_concurrent_outages,
+    "terminal_failure_excess": outages.run_terminal_failure_excess,
 }
 
 SQL = reference_sql()

@@ -199,9 +199,8 @@ def test_clean_table_path_gives_the_same_results(spark):
     from conftest import data_dir
     path = data_dir("odd")
     tables = _folder(spark, "clean")
-    clean = os.path.join(tables, "atm_trx_clean")
-    ingest.ingest_atm_trx(spark.read.parquet(f"{path}/atm_trx.parquet"), clean,
-                          os.path.join(tables, "atm_trx_quarantine"))
+    ingest.ingest_atm_trx(spark.read.parquet(f"{path}/atm_trx.parquet"), tables)
+    clean = ingest.accepted_path(tables)
     raw_snapshot = rollups.run_intraday_snapshot(spark, path, tables_dir=_folder(spark, "a")).collect()
     clean_snapshot = rollups.run_intraday_snapshot(spark, path, tables_dir=_folder(spark, "b"),
                                                    clean_path=clean).collect()
