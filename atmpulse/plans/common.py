@@ -16,13 +16,20 @@ from atmpulse.sources.tables import load_table
 
 
 def transactions(spark: SparkSession, source_dir: str, columns: Sequence[str],
-                 since: _dt.datetime | None = None, until: _dt.datetime | None = None) -> DataFrame:
-    """First copies of the raw log, limited to ``columns`` (plus ``trx_id``).
+                 since: _dt.datetime | None = None, until: _dt.datetime | None = None,
+                 clean_path: str | None = None) -> DataFrame:
+    """First copies of the log, limited to ``columns`` (plus ``trx_id``).
+
+    From the loaded log at ``clean_path`` only the partitions of the days
+    from ``since`` to ``until`` are read, without any shuffle. Otherwise the
+    raw log under ``source_dir`` is deduplicated.
 
     With ``since`` and ``until`` (inclusive) only ids with a copy in that
     time are shuffled. All their copies are compared, so a first copy may
     still lie outside; callers filter the result by time.
     """
+    if clean_path is not None:
+        return clean_transactions(spark, clean_path, columns, since and since.date(), until and until.date())
     log = load_table(spark, source_dir, "atm_trx")
     if since is not None and until is not None:
         inside = log.where(F.col("tanggal").between(ntz_literal(since), ntz_literal(until)))
@@ -32,14 +39,15 @@ def transactions(spark: SparkSession, source_dir: str, columns: Sequence[str],
 
 def financial_rows(spark: SparkSession, source_dir: str, columns: Sequence[str],
                    isocode: int | None = FINANCIAL_RESPONSE,
-                   since: _dt.datetime | None = None, until: _dt.datetime | None = None) -> DataFrame:
+                   since: _dt.datetime | None = None, until: _dt.datetime | None = None,
+                   clean_path: str | None = None) -> DataFrame:
     """First copies with a time and (unless ``isocode`` is None) that message type.
 
     Adds ``trx_date`` (half-hour bucket), ``trx_day`` (calendar date) and
     ``is_success`` (outcome class).
     """
     cols = list(dict.fromkeys(list(columns) + ["tanggal", "isocode", "responcode"]))
-    df = transactions(spark, source_dir, cols, since, until).where(F.col("tanggal").isNotNull())
+    df = transactions(spark, source_dir, cols, since, until, clean_path).where(F.col("tanggal").isNotNull())
     if isocode is not None:
         df = df.where(F.col("isocode") == F.lit(int(isocode)))
     return with_labels(df)

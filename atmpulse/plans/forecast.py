@@ -182,8 +182,9 @@ def history_and_jobs(spark: SparkSession, source_dir: str, window: RunWindow,
     """Every active job's series at ``window``, and the active jobs."""
     jobs_table = jobs_table if jobs_table is not None else load_table(spark, source_dir, "prediction_jobs")
     jobs = active_jobs(jobs_table)
-    raw = raw if raw is not None else raw_rollup(spark, source_dir)
-    history = history_rollup(load_table(spark, source_dir, "summary_30m"), raw, window)
+    summary = load_table(spark, source_dir, "summary_30m")
+    raw = raw if raw is not None else raw_rollup(spark, source_dir, summary)
+    history = history_rollup(summary, raw, window)
     return job_series(history, jobs), jobs
 
 

@@ -67,9 +67,17 @@ def run_select_active_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_jobs(load_table(spark, source_dir, "prediction_jobs"))
 
 
-def raw_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The half-hour rollup of the raw log over every message type."""
-    return rollup_30m(transactions(spark, source_dir, TRX_COLUMNS))
+def covered_days(summary: DataFrame, isocode: int = FINANCIAL_RESPONSE) -> DataFrame:
+    """The days (``_day``) with any summary row of ``isocode``."""
+    return summary.where(F.col("isocode") == F.lit(int(isocode))).select(F.to_date("trx_date").alias("_day")).distinct()
+
+
+def raw_rollup(spark: SparkSession, source_dir: str, summary: DataFrame | None = None) -> DataFrame:
+    """The half-hour rollup of the raw log over every message type, without the days that ``summary`` covers."""
+    trx = transactions(spark, source_dir, TRX_COLUMNS)
+    if summary is not None:
+        trx = trx.withColumn("_day", F.to_date("tanggal")).join(covered_days(summary), "_day", "left_anti")
+    return rollup_30m(trx)
 
 
 def history_rollup(summary: DataFrame, raw: DataFrame, window: RunWindow,
@@ -80,8 +88,7 @@ def history_rollup(summary: DataFrame, raw: DataFrame, window: RunWindow,
     summary (exact repeats once, before today); every other day takes the
     raw log's rollup, buckets before the cutoff.
     """
-    covered = (summary.where(F.col("isocode") == F.lit(int(covered_isocode)))
-                      .select(F.to_date("trx_date").alias("_day")).distinct())
+    covered = covered_days(summary, covered_isocode)
     from_summary = (summary.where(F.col("trx_date") < ntz_literal(window.day_start))
                            .dropDuplicates())
     from_raw = (raw.where(F.col("trx_date") < ntz_literal(window.cutoff))
@@ -111,9 +118,8 @@ def job_series(history: DataFrame, jobs: DataFrame) -> DataFrame:
 def run_job_history(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     window = RunWindow(as_of)
     jobs = active_jobs(load_table(spark, source_dir, "prediction_jobs"))
-    history = history_rollup(load_table(spark, source_dir, "summary_30m"),
-                             raw_rollup(spark, source_dir), window)
-    return job_series(history, jobs)
+    summary = load_table(spark, source_dir, "summary_30m")
+    return job_series(history_rollup(summary, raw_rollup(spark, source_dir, summary), window), jobs)
 
 
 # --------------------------------------------------------------------------

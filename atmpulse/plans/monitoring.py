@@ -104,12 +104,13 @@ def flag_against_forecast(actual: DataFrame, forecast: DataFrame, ratio: float =
 
 
 def run_anomaly_flags(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
-                      ratio: float = 1.5) -> DataFrame:
+                      ratio: float = 1.5, clean_path: str | None = None) -> DataFrame:
     """Today's buckets before the cutoff, actual volume against the stored forecast."""
     window = RunWindow(as_of)
     lo, hi = ntz_literal(window.day_start), ntz_literal(window.cutoff)
     in_day = (F.col("trx_date") >= lo) & (F.col("trx_date") < hi)
-    actual = actual_counts(financial_rows(spark, source_dir, ["fitur"], since=window.day_start, until=window.cutoff).where(in_day))
+    actual = actual_counts(financial_rows(spark, source_dir, ["fitur"], since=window.day_start, until=window.cutoff,
+                                          clean_path=clean_path).where(in_day))
     forecast = stored_forecasts(load_table(spark, source_dir, "forecast_store").where(in_day))
     return flag_against_forecast(actual, forecast, ratio)
 
@@ -131,14 +132,14 @@ def forecast_errors(actual: DataFrame, forecast: DataFrame) -> DataFrame:
 
 
 def run_forecast_accuracy(spark: SparkSession, source_dir: str, first_day: str = "2026-02-22",
-                          last_day: str = "2026-02-28") -> DataFrame:
+                          last_day: str = "2026-02-28", clean_path: str | None = None) -> DataFrame:
     lo = _dt.datetime.combine(parse_day(first_day), _dt.time())
     hi = _dt.datetime.combine(parse_day(last_day) + _dt.timedelta(days=1), _dt.time())
     in_range = (F.col("trx_date") >= ntz_literal(lo)) & (F.col("trx_date") < ntz_literal(hi))
     forecast = (load_table(spark, source_dir, "forecast_store")
                 .where((F.col("isocode") == F.lit(FINANCIAL_RESPONSE)) & in_range)
                 .select("trx_date", "fitur", "is_success", "total_trx").dropDuplicates())
-    actual = actual_counts(financial_rows(spark, source_dir, ["fitur"], since=lo, until=hi).where(in_range))
+    actual = actual_counts(financial_rows(spark, source_dir, ["fitur"], since=lo, until=hi, clean_path=clean_path).where(in_range))
     return forecast_errors(actual, forecast)
 
 
@@ -290,7 +291,7 @@ def run_peak_bucket_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_seasonal_profile(spark: SparkSession, source_dir: str, first_day: str = "2026-02-02",
-                         last_day: str = "2026-03-01") -> DataFrame:
+                         last_day: str = "2026-03-01", clean_path: str | None = None) -> DataFrame:
     """Average volume per weekday, half-hour slot and type over a range of days."""
     first, last = parse_day(first_day), parse_day(last_day)
     days_per_weekday: dict[int, int] = {}
@@ -300,7 +301,7 @@ def run_seasonal_profile(spark: SparkSession, source_dir: str, first_day: str =
         day += _dt.timedelta(days=1)
     lo = _dt.datetime.combine(first, _dt.time())
     hi = _dt.datetime.combine(last + _dt.timedelta(days=1), _dt.time())
-    rows = (financial_rows(spark, source_dir, ["fitur"])
+    rows = (financial_rows(spark, source_dir, ["fitur"], since=clean_path and lo, until=clean_path and hi, clean_path=clean_path)
             .where((F.col("tanggal") >= ntz_literal(lo)) & (F.col("tanggal") < ntz_literal(hi))))
     weekday = (F.weekday("tanggal") + 1).cast("int")
     slot = (F.hour("tanggal") * 2 + F.when(F.minute("tanggal") >= 30, 1).otherwise(0)).cast("int")

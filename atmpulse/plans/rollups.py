@@ -34,7 +34,7 @@ from atmpulse.operators.settings import lookup_settings
 from atmpulse.operators.sinks import (append_rows, overwrite_table, read_or_empty, read_table,
                                       replace_partitions, replace_snapshot,
                                       table_exists)
-from atmpulse.plans.common import clean_transactions, transactions
+from atmpulse.plans.common import transactions
 from atmpulse.session import materialize, run_dir
 from atmpulse.sources.tables import ROLLUP, load_table
 
@@ -166,11 +166,7 @@ def run_intraday_snapshot(spark: SparkSession, source_dir: str,
     window = RunWindow(as_of)
     tables_dir = tables_dir or run_dir(spark, source_dir, "intraday_snapshot")
     path = os.path.join(tables_dir, SNAPSHOT_TABLE)
-    if clean_path is not None:
-        today = window.day_start.date()
-        trx = clean_transactions(spark, clean_path, TRX_COLUMNS, today, today)
-    else:
-        trx = transactions(spark, source_dir, TRX_COLUMNS, window.day_start, window.cutoff)
+    trx = transactions(spark, source_dir, TRX_COLUMNS, window.day_start, window.cutoff, clean_path)
     rows = rollup_30m(intraday_rows(trx, window))
     written = replace_snapshot(rows.sortWithinPartitions("trx_date"), path)
     if written == 0:
@@ -222,11 +218,8 @@ def run_backfill_previous_day(spark: SparkSession, source_dir: str, as_of: str =
                               tables_dir: str | None = None, clean_path: str | None = None) -> DataFrame:
     window = RunWindow(as_of)
     tables_dir = tables_dir or run_dir(spark, source_dir, "backfill_previous_day")
-    if clean_path is not None:
-        yesterday = window.previous_day.date()
-        trx = clean_transactions(spark, clean_path, TRX_COLUMNS, yesterday, yesterday)
-    else:
-        trx = transactions(spark, source_dir, TRX_COLUMNS, window.previous_day, window.day_start)
+    last_moment = window.day_start - _dt.timedelta(microseconds=1)
+    trx = transactions(spark, source_dir, TRX_COLUMNS, window.previous_day, last_moment, clean_path)
     return backfill_previous_day(spark, trx,
                                  load_table(spark, source_dir, "summary_30m"),
                                  os.path.join(tables_dir, STOPGAP_TABLE), window)
@@ -304,11 +297,11 @@ def append_snapshot_history(spark: SparkSession, snapshot: DataFrame, history_pa
 
 
 def run_snapshot_history_append(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
-                                tables_dir: str | None = None) -> DataFrame:
+                                tables_dir: str | None = None, clean_path: str | None = None) -> DataFrame:
     window = RunWindow(as_of)
     tables_dir = tables_dir or run_dir(spark, source_dir, "snapshot_history_append")
     snapshot = rollup_30m(intraday_rows(
-        transactions(spark, source_dir, TRX_COLUMNS, window.day_start, window.cutoff), window))
+        transactions(spark, source_dir, TRX_COLUMNS, window.day_start, window.cutoff, clean_path), window))
     rows, _ = append_snapshot_history(spark, snapshot, os.path.join(tables_dir, HISTORY_TABLE), window.as_of)
     return rows
 

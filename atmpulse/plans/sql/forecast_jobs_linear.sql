@@ -3,7 +3,7 @@ parsed AS (
   SELECT job_id, is_active, fitur, isocode, is_success, column_ds,
          coalesce(regexp_full_match(column_to_predict, '^\s*\[\s*(?:''[^'']*''|"[^"]*")(?:\s*,\s*(?:''[^'']*''|"[^"]*"))*\s*\]\s*$'), false) AS ok,
          CASE WHEN coalesce(regexp_full_match(column_to_predict, '^\s*\[\s*(?:''[^'']*''|"[^"]*")(?:\s*,\s*(?:''[^'']*''|"[^"]*"))*\s*\]\s*$'), false)
-              THEN regexp_extract_all(column_to_predict, '[''"]([^''"]*)[''"]', 1) END AS measures
+              THEN list_transform(regexp_extract_all(column_to_predict, '''[^'']*''|"[^"]*"'), lambda m: m[2:-2]) END AS measures
   FROM prediction_jobs),
 statused AS (
   SELECT *, CASE WHEN is_active IS DISTINCT FROM 'Y' THEN 'inactive'
