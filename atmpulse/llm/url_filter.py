@@ -72,7 +72,9 @@ def _spelling(url: Column) -> Column:
 def _grams(spelling: str) -> Column:
     """For every character and the end: the character with the ``ORDER - 1`` before it."""
     padded = F.concat(F.lit("^" * (ORDER - 1)), F.col(spelling), F.lit("$"))
-    return F.transform(F.sequence(F.lit(1), F.length(spelling) + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
+    # Cut into characters once: taking substrings would count from the start each time.
+    return F.transform(F.array(F.split(padded, "")), lambda characters: F.transform(
+        F.sequence(F.lit(0), F.size(characters) - ORDER), lambda i: F.concat(*(characters[i + k] for k in range(ORDER)))))[0]
 
 
 def log_ratios(spellings: DataFrame) -> DataFrame:
@@ -119,7 +121,9 @@ def judge_urls(pages: DataFrame, url_column: str, rules: Sequence[Rule], false_b
     ratios = log_ratios(spellings.select("spelling", F.when(trains, F.col("allowed")).otherwise(0).alias("accepted"),
                                          F.when(trains, F.col("blocked")).otherwise(0).alias("rejected")))
     scores = materialize(
-        spellings.select("spelling", "allowed", F.explode(_grams("spelling")).alias("gram")).join(ratios, "gram")
+        spellings.select("spelling", "allowed", F.explode(_grams("spelling")).alias("gram"))
+        # Broadcast: 33 characters make 33^4 grams at most, and some of them stand in nearly every URL.
+        .join(F.broadcast(ratios), "gram")
         .groupBy("spelling").agg(F.avg("log_ratio").alias("score"), F.first("allowed").alias("allowed")), "url-scores")
     held_out = scores.where(~F.coalesce(trains, F.lit(True)) & (F.col("allowed") > 0))
     threshold = held_out.select(F.greatest(F.lit(0.0), F.percentile_approx("score", 1 - false_blocks, 10_000))).scalar()
