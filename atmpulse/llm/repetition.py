@@ -57,7 +57,8 @@ def measure_text(text: str) -> tuple:
     line_share = sum(map(len, repeated)) / max(1, sum(map(len, lines)))
     repeat_words, gram_share = 0, 0.0
     if count > WINDOW:
-        lengths = np.fromiter(map(len, words), np.int64, count)
+        characters = words if text.isascii() else (word.decode("utf-8") for word in words)
+        lengths = np.fromiter(map(len, characters), np.int64, count)
         single = np.fromiter(map(_word_hash.__getitem__, words), np.uint64, count)
         rolled = single
         for size in range(2, max(GRAM_LIMITS) + 1):

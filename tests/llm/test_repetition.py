@@ -15,8 +15,8 @@ def plain(text):
         grams = [tuple(words[i:i + size]) for i in range(len(words) - size + 1)]
         starts = [i for i, g in enumerate(grams) if (g in grams[:i] if later_only else grams.count(g) > 1)]
         return {i + j for i in starts for j in range(size)}
-    total = sum(len(w.encode()) for w in words)
-    share = max(sum(len(words[i].encode()) for i in covered(n, True)) / max(1, total) / limit for n, limit in GRAM_LIMITS.items())
+    total = sum(map(len, words))
+    share = max(sum(len(words[i]) for i in covered(n, True)) / max(1, total) / limit for n, limit in GRAM_LIMITS.items())
     line_share = sum(map(len, later_lines)) / max(1, sum(map(len, lines)))
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(later_lines), len(covered(5, False)),
             round(share, 9), round(line_share, 9), share <= 1 and line_share <= LINE_LIMIT)
