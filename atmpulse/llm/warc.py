@@ -1,10 +1,12 @@
 """WARC archives of web pages: sorted, sharded, deduplicated and read back.
 
-Records are sorted by id over the whole table. Each task writes its range as
-gzip members into files that roll over at a compressed size. A file gets a
-temporary name first and its final one when complete; the manifest, written
-when all tasks are done, lists the files that count. A repeated task leaves
-files that no manifest names. The same pages always give the same records.
+Records are sorted by id over the whole table and cut into shards at every
+``SHARD_ROWS``-th id, whatever partitions the table has. A shard is written as
+gzip members into files that roll over at a compressed size, so the same
+pages always give the same files. A file has a temporary name, with the
+number of the task's attempt, until all tasks are done. Then the files that
+count get their final names and the manifest lists them; what a repeated
+task has left keeps a name that no manifest holds.
 
 Of equal payloads only the one with the smallest id is stored; the others
 become revisit records that refer to it.
@@ -19,13 +21,18 @@ from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atmpulse.operators.chunks import global_positions
+from atmpulse.session import materialize
+
 FILE_BYTES = 256 << 20
+SHARD_ROWS = 5_000
 RECORD = "urn:x-page:"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FIELDS = "page_id long, record_type string, refers_to long, url string, payload_bytes long, payload_digest string"
@@ -70,6 +77,12 @@ def read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, block
 
 
+def shard_borders(ids: DataFrame) -> np.ndarray:
+    """Every ``SHARD_ROWS``-th id of the column ``page_id`` in ascending order. The driver gets one row per shard."""
+    places = global_positions(ids.where("page_id IS NOT NULL"), "page_id")
+    return np.unique(np.array([row[0] for row in places.where(F.col("pos") % SHARD_ROWS == 0).select("page_id").collect()], np.int64))
+
+
 def write_archives(pages: DataFrame, folder: str, date: str, file_bytes: int = FILE_BYTES, least_revisit_bytes: int = 0) -> None:
     """Writes ``pages`` (page_id, url, html) as archives under ``folder``, a new folder all executors reach.
 
@@ -84,18 +97,27 @@ def write_archives(pages: DataFrame, folder: str, date: str, file_bytes: int = F
     # A page's row without payload says which of its payloads is a copy. It sorts first, so payloads are shuffled once only.
     records = revisits.unionByName(pages, allowMissingColumns=True).select("page_id", "url", "payload", "digest", "refers_to")
 
+    borders = shard_borders(pages.select("page_id"))
+
+    @F.arrow_udf("int")
+    def shard_of(ids: pa.Array) -> pa.Array:
+        return pa.array(np.maximum(np.searchsorted(borders, ids.fill_null(borders.min(initial=0)).to_numpy(), "right") - 1, 0), pa.int32())
+
     def write(batches):
-        context = TaskContext.get()
+        attempt = TaskContext.get().taskAttemptId()
         system, root = fs.FileSystem.from_uri(folder)
-        shard, number, out, done = f"{context.partitionId():05d}-{context.taskAttemptId()}", 0, None, []
+        shard, number, out, done = None, 0, None, []
         copied, copies = None, {}
 
         def close():
             out.close()
-            system.move(f"{root}/_{name}", f"{root}/{name}")
-            done.append((name, count))
+            done.append((name, f"_{name}-{attempt}", count))
         for batch in batches:
-            for page_id, url, payload, digest, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
+            for own_shard, page_id, url, payload, digest, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
+                if own_shard != shard:
+                    if out is not None:
+                        close()
+                    shard, number, out = own_shard, 0, None
                 if page_id != copied:
                     copied, copies = page_id, {}
                 if payload is None:
@@ -104,8 +126,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, file_bytes: int = F
                 refers_to = copies.get(sha1(payload).hexdigest()) if copies else None
                 if out is None:
                     system.create_dir(root)
-                    name, count = f"part-{shard}-{number:05d}.warc.gz", 0
-                    out = system.open_output_stream(f"{root}/_{name}", compression=None)
+                    name, count = f"part-{shard:06d}-{number:05d}.warc.gz", 0
+                    out = system.open_output_stream(f"{root}/_{name}-{attempt}", compression=None)
                 out.write(gzip.compress(warc_record(page_id, url, payload, refers_to, date), 6, mtime=0))
                 count += 1
                 if out.tell() >= file_bytes:
@@ -113,10 +135,22 @@ def write_archives(pages: DataFrame, folder: str, date: str, file_bytes: int = F
                     out, number = None, number + 1
         if out is not None:
             close()
-        yield pa.RecordBatch.from_pydict({"file": [f for f, _ in done], "records": [n for _, n in done]},
-                                         pa.schema([("file", pa.string()), ("records", pa.int64())]))
-    records.repartitionByRange("page_id").sortWithinPartitions("page_id", F.col("payload").isNotNull(), "url").mapInArrow(
-        write, "file string, records long").write.parquet(f"{folder}/manifest")
+        names = ["file", "temporary", "records"]
+        yield pa.RecordBatch.from_pydict({name: [row[i] for row in done] for i, name in enumerate(names)},
+                                         pa.schema(list(zip(names, [pa.string(), pa.string(), pa.int64()]))))
+
+    def publish(batches):
+        system, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for name, temporary in zip(batch["file"].to_pylist(), batch["temporary"].to_pylist()):
+                # An earlier attempt of this task may have renamed it.
+                if system.get_file_info(f"{root}/{temporary}").type != fs.FileType.NotFound:
+                    system.move(f"{root}/{temporary}", f"{root}/{name}")
+            yield batch.select(["file", "records"])
+    sharded = records.select(shard_of("page_id").alias("shard"), "*").repartitionById(max(1, len(borders)), "shard")
+    written = sharded.sortWithinPartitions("shard", "page_id", F.col("payload").isNotNull(), "url", "payload").mapInArrow(
+        write, "file string, temporary string, records long")
+    materialize(written, "archive-files").mapInArrow(publish, "file string, records long").write.parquet(f"{folder}/manifest")
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:

@@ -4,6 +4,8 @@ import io
 from base64 import b32encode
 from hashlib import sha1
 
+from pathlib import Path
+
 import pytest
 
 from atmpulse.llm import warc
@@ -40,6 +42,17 @@ def test_least_size_and_empty_table(spark, tmp_path):
         assert [r.record_type for r in warc.read_archives(spark, folder, payloads=False).orderBy("page_id").collect()] == types
 
 
+def test_same_pages_give_the_same_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "SHARD_ROWS", 30)
+    pages = spark.range(200).selectExpr("id * 7 % 200 AS page_id", "concat('http://a/', id) AS url", "repeat(string(id % 90), 50) AS html")
+    found = []
+    for partitions in (1, 7):
+        folder = warc.new_archive_folder(str(tmp_path))
+        warc.write_archives(pages.repartition(partitions), folder, DATE, file_bytes=1500)
+        found.append({path.name: path.read_bytes() for path in Path(folder).glob("*.warc.gz*")})
+    assert found[0] == found[1] and len(found[0]) > 7
+
+
 def test_damage_is_found():
     record = warc.warc_record(1, "u", b"payload", None, DATE)
     assert len(list(warc.read_records(io.BytesIO(record * 2)))) == 2
