@@ -1,5 +1,7 @@
 """Stages that drop documents. All texts are made up for the test."""
 
+import random
+
 import corpus_pipeline
 
 
@@ -21,3 +23,17 @@ def test_one_document_of_each_group_stays(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(a, 1), (b, 1), (c, None)]
+
+
+def test_all_stages(spark, tmp_path):
+    """Good texts are kept once and packed whole; bad, short, repetitive and copied ones go."""
+    rng = random.Random(5)
+    good, bad = [f"calm{i}" for i in range(400)], [f"spam{i}" for i in range(400)]
+    rows = [(i, " ".join(rng.sample(good if i % 2 else bad, 60)), "en", "s", 1) for i in range(300)]
+    rows += [(1001, rows[1][1], "en", "s", 1), (1003, "calm1 calm2", "en", "s", 1), (1005, "calm1 calm2 calm3 " * 40, "en", "s", 1), (1007, None, None, None, None)]
+    schema = "doc_id long, text string, lang string, source string, n_chars int"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2, 0) for i in range(300)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(p.doc_id for p in pieces) == [i for i in range(300) if i % 2]
+    assert all(len(p.ids) == 4 * p.length and p.offset + p.length <= 4096 for p in pieces)
