@@ -202,9 +202,10 @@ def solve_map(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, n_cp: int,
     return theta, math.sqrt(sigma2), settled
 
 
-def fit_series(epoch_s: np.ndarray, y: np.ndarray) -> dict:
+def fit_series(epoch_s: np.ndarray, y: np.ndarray, most_changepoints: int = N_CHANGEPOINTS, weekly_terms: bool = True) -> dict:
     """The model of one series, its times ascending.
 
+    It may be kept to fewer changepoints or do without the weekly terms.
     ``status`` is ``ok``; ``constant`` for a series of one value;
     ``too_few_points`` below two distinct times; ``not_converged`` when the
     last round still moved the coefficients (they are kept); or ``failed``.
@@ -212,6 +213,7 @@ def fit_series(epoch_s: np.ndarray, y: np.ndarray) -> dict:
     n, t0, span = len(y), float(epoch_s[0]), float(epoch_s[-1] - epoch_s[0])
     steps = np.diff(epoch_s)
     daily, weekly = seasonal_orders(span, float(steps[steps > 0].min()) if span else None)
+    weekly = weekly if weekly_terms else 0
     y_scale = float(np.abs(y).max())
     out = {"status": "ok", "n": n, "t0": t0, "span": span, "y_scale": y_scale, "constant": None, "changepoints": [],
            "daily_order": daily, "weekly_order": weekly, "coef": None, "sigma": None}
@@ -219,7 +221,7 @@ def fit_series(epoch_s: np.ndarray, y: np.ndarray) -> dict:
         return out | {"status": "too_few_points"}
     if y.min() == y.max():
         return out | {"status": "constant", "constant": float(y[0])}
-    n_cp = changepoint_count(n)
+    n_cp = min(most_changepoints, changepoint_count(n))
     last = math.floor(n * CHANGEPOINT_RANGE) - 1
     places = np.round(np.arange(1, n_cp + 1) * last / max(n_cp, 1)).astype(int)
     changepoints = (epoch_s[places] - t0) / span
@@ -237,3 +239,13 @@ def fit_series(epoch_s: np.ndarray, y: np.ndarray) -> dict:
 def predict(coef: np.ndarray, epoch_s: np.ndarray, t0: float, span: float, cps: np.ndarray,
             daily: int, weekly: int, y_scale: float) -> np.ndarray:
     return design(epoch_s, t0, span, cps, daily, weekly) @ coef * y_scale
+
+
+def forecast(fitted: dict, epoch_s: np.ndarray) -> np.ndarray | None:
+    """The values that a result of ``fit_series`` forecasts, or None without a usable model."""
+    if fitted["status"] == "constant":
+        return np.full(len(epoch_s), fitted["constant"])
+    if fitted["coef"] is None:
+        return None
+    return predict(np.array(fitted["coef"]), epoch_s, fitted["t0"], fitted["span"], np.array(fitted["changepoints"]),
+                   fitted["daily_order"], fitted["weekly_order"], fitted["y_scale"])

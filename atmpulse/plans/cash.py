@@ -28,13 +28,8 @@ def forecast_days(first: int, values: np.ndarray, days: int) -> list[float] | No
     With one value a day the model has a trend and a weekly pattern only.
     """
     seconds = model.DAY_SECONDS * np.arange(first, first + len(values) + days)
-    fitted = model.fit_series(seconds[:len(values)], values)
-    if fitted["status"] == "constant":
-        return [fitted["constant"]] * days
-    if fitted["coef"] is None:
-        return None
-    return model.predict(np.array(fitted["coef"]), seconds[len(values):], fitted["t0"], fitted["span"], np.array(fitted["changepoints"]),
-                         fitted["daily_order"], fitted["weekly_order"], fitted["y_scale"]).tolist()
+    found = model.forecast(model.fit_series(seconds[:len(values)], values), seconds[len(values):])
+    return None if found is None else found.tolist()
 
 
 def cash_series(rows: DataFrame, terminals: DataFrame, first_day: _dt.date) -> DataFrame:

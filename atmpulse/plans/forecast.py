@@ -307,7 +307,7 @@ def run_forecast_backtest(spark: SparkSession, source_dir: str, day: str = "2026
 
     Per job and measure: buckets scored, mean absolute error, bias and WAPE
     (NULL when the actual total is 0). Actual buckets without a forecast
-    count with a forecast of 0.
+    count with a forecast of 0, and so do negative forecasts.
     """
     start = _dt.datetime.combine(_dt.date.fromisoformat(day), _dt.time())
     window = RunWindow(start)
@@ -321,7 +321,7 @@ def run_forecast_backtest(spark: SparkSession, source_dir: str, day: str = "2026
     actual = actual_history.where((F.col("ds") >= ntz_literal(start)) & (F.col("ds") < ntz_literal(after.day_start)))
     both = forecasts.join(actual, [*KEY, "ds"], "full_outer")
     a = F.coalesce("y", F.lit(0.0))
-    f = F.coalesce("yhat", F.lit(0.0))
+    f = F.greatest(F.coalesce("yhat", F.lit(0.0)), F.lit(0.0))
     return (both.groupBy(*KEY)
                 .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(a - f)).alias("mae"),
                      F.avg(f - a).alias("bias"), F.sum(F.abs(a - f)).alias("_err"), F.sum(a).alias("_act"))
