@@ -1,18 +1,16 @@
 """Phrases whose words stand together more often than their parts do alone.
 
 Frequent phrases are mined in shards (Savasere, Omiecinski and Navathe, 1995).
-Every partition of the texts is a shard. A phrase that reaches the support in
-all texts reaches its proportional part in at least one shard, so each shard
-lists all its words and pairs from that lowered support on, as hashes. The
-union of these lists, less what cannot reach the support by the listed counts,
-gives the candidates; a longer phrase is one if all its pairs are. A second
-pass counts the candidates in all texts, by their words and exactly.
-
-With more shards than the support the lowered support is 1: shards list all
-they have, and the sums are already exact for words and pairs.
-
-Phrases are told apart by 64-bit hashes inside a block of texts and by their
-words everywhere else.
+The partitions of the texts are dealt to ``SHARDS`` shards. A phrase that
+reaches the support in all texts reaches that share of it in at least one
+shard, so each shard lists its words and pairs from this lowered support on.
+The union of the lists, less what cannot reach the support by the listed
+counts, gives the candidates; a longer phrase is one if all its pairs are. A
+second pass counts the candidates in all texts, by their words and exactly.
+
+Shards are counted by Spark's grouping, so one may be larger than any task.
+Phrases are told apart by 64-bit hashes inside a block of texts and in the
+lists, and by their words everywhere else.
 """
 
 from __future__ import annotations
@@ -32,7 +30,8 @@ from atmpulse.llm.vocabulary import BoundedCache
 from atmpulse.session import materialize
 
 LONGEST_PHRASE = 4
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+SHARDS = 10
 BREAK = b"\xff"  # never part of UTF-8 text
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A-Z in lower case; signs and line ends that no phrase crosses.
@@ -42,8 +41,19 @@ NO_LANGUAGE = "und"
 _word_hash = BoundedCache(xxhash.xxh64_intdigest)
 
 
-def _blocks(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Words and breaks of the texts with their hashes, cut at breaks into blocks of bounded size."""
+def _blocks(texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Words and breaks of the texts with their hashes, in blocks of bounded size; long texts are cut at breaks."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1])
+        if size >= BLOCK_BYTES:
+            yield from _cut(held)
+            held, size = [], 0
+    yield from _cut(held)
+
+
+def _cut(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray]]:
     data = BREAK.join(texts).translate(NORMAL_BYTES)
     at = 0
     while at < len(data):
@@ -54,12 +64,11 @@ def _blocks(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray]]:
         at = end
 
 
-def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, np.uint64, list[bytes]]]:
+def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, np.uint64, pa.Array]]:
     """Each language of a batch, its hash and its texts."""
     languages = batch["language"].dictionary_encode()
     for number, language in enumerate(languages.dictionary.to_pylist()):
-        texts = batch["text"].filter(pc.equal(languages.indices, number))
-        yield language, np.uint64(xxhash.xxh64_intdigest(language)), texts.to_pylist()
+        yield language, np.uint64(xxhash.xxh64_intdigest(language)), batch["text"].filter(pc.equal(languages.indices, number))
 
 
 def _grams(hashes: np.ndarray, language: np.uint64, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -72,34 +81,13 @@ def _grams(hashes: np.ndarray, language: np.uint64, longest: int) -> Iterator[tu
         yield rolled, inside
 
 
-def _mine_shard(local_support: int):
-    """Lists (phrase, occurrences) for all words and pairs of a partition that reach the local support."""
-    def mine(batches):
-        held = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            keys = [held[0][:0]]
-            for _, language, texts in _by_language(batch):
-                for _, hashes in _blocks(texts):
-                    keys += [rolled[inside] for rolled, inside in _grams(hashes, language, 2)]
-            found = np.unique(np.concatenate(keys), return_counts=True)
-            if local_support == 1:
-                yield _listed(*found)
-            else:
-                held = _add_up(held, found)
-        reached = held[1] >= local_support
-        yield _listed(held[0][reached], held[1][reached])
-    return mine
-
-
-def _listed(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["phrase", "occurrences"])
-
-
-def _add_up(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(np.concatenate((a[0], b[0])), return_inverse=True)
-    counts = np.zeros(len(keys), np.int64)
-    np.add.at(counts, place, np.concatenate((a[1], b[1])))
-    return keys, counts
+def _list_phrases(batches):
+    """(phrase, occurrences) of all words and pairs in each block of texts."""
+    for batch in batches:
+        for _, language, texts in _by_language(batch):
+            for _, hashes in _blocks(texts):
+                phrases, counts = np.unique(np.concatenate([rolled[inside] for rolled, inside in _grams(hashes, language, 2)]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(counts)], ["phrase", "occurrences"])
 
 
 def _candidates(hashes: np.ndarray, language: np.uint64, listed: HashFilter) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -139,10 +127,12 @@ def frequent_phrases(docs: DataFrame, text_column: str, language_column: str, su
     """
     texts = docs.select(F.coalesce(F.col(language_column).cast("string"), F.lit(NO_LANGUAGE)).alias("language"),
                         F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
-    shards = max(1, texts.rdd.getNumPartitions())
-    unlisted = (support - 1) // shards  # the most that a shard may hold without listing it
-    listed = texts.mapInArrow(_mine_shard(unlisted + 1), "phrase long, occurrences long").groupBy("phrase").agg(
-        (F.sum("occurrences") + unlisted * (shards - F.count("*"))).alias("most")).where(F.col("most") >= support)
+    local_support = -(-support // SHARDS)
+    in_shards = texts.mapInArrow(_list_phrases, "phrase long, occurrences long").groupBy(
+        "phrase", (F.spark_partition_id() % SHARDS).alias("shard")).agg(F.sum("occurrences").alias("occurrences"))
+    # A shard that does not list a phrase still holds up to one occurrence less than the local support.
+    listed = in_shards.where(F.col("occurrences") >= local_support).groupBy("phrase").agg(
+        (F.sum("occurrences") + (local_support - 1) * (SHARDS - F.count("*"))).alias("most")).where(F.col("most") >= support)
     candidates = broadcast_filter(listed, "phrase")
     return texts.mapInArrow(_count_candidates(candidates), "language string, phrase string, occurrences long").groupBy(
         "language", "phrase").agg(F.sum("occurrences").alias("occurrences")).where((F.col("occurrences") >= support) | (F.col("phrase") == ""))

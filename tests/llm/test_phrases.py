@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from atmpulse.llm import phrases
@@ -38,20 +39,24 @@ ODD_ROWS = [("Old Town hall. old town Hall, OLD town", "en"), (None, "en"), ("",
             ("new york city new york city new york", "en"), ("word " * 3000, "de"), ("one two. " * 40, None)]
 
 
-@pytest.mark.parametrize("support,partitions", [(3, 1), (3, 2), (2, 6), (9, 3)])
-def test_equals_plain_counts(spark, support, partitions):
+@pytest.mark.parametrize("support,partitions,shards", [(3, 1, 10), (3, 2, 2), (2, 6, 10), (9, 3, 2), (20, 12, 3)])
+def test_equals_plain_counts(spark, monkeypatch, support, partitions, shards):
+    monkeypatch.setattr(phrases, "SHARDS", shards)
     docs = spark.createDataFrame(ODD_ROWS * 2, "text string, lang string").repartition(partitions)
     found = phrases.collocations(docs, "text", "lang", support)
     assert {tuple(row) for row in found.collect()} == plain_collocations(ODD_ROWS * 2, support)
     assert found.count() == len(plain_collocations(ODD_ROWS * 2, support))
 
 
-def test_breaks_cut_long_texts_into_blocks(spark, monkeypatch):
-    text = "red fox. red fox ran, " * 50
-    cut = [words for words, _ in phrases._blocks([text.encode()] * 3)]
+def test_breaks_cut_long_texts_into_blocks(monkeypatch):
+    texts = pa.array(["red fox. red fox ran, " * 50] * 3, pa.string()).cast(pa.binary())
+    whole = [words for words, _ in phrases._blocks(texts)]
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 100)
-    blocks = [words for words, _ in phrases._blocks([text.encode()] * 3)]
-    assert len(cut) == 1 and len(blocks) > 10 and sum(blocks, []) == cut[0]
+    blocks = [words for words, _ in phrases._blocks(texts)]
+    breaks = phrases.BREAK
+    assert len(whole) == 1 and len(blocks) > 10
+    assert [w for w in sum(blocks, []) if w != breaks] == [w for w in whole[0] if w != breaks]
+    assert all(words[-1] in (breaks, b"ran") or words[-1] == b"fox" for words in blocks)
 
 
 def test_ties_limits_and_empty_tables(spark):
