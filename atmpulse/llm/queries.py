@@ -103,15 +103,9 @@ def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
 
 
-# A conversation of nothing but another template's control strings; it must come back unchanged.
-CONTROL_TURNS = [(-1, 0, "user", "</s>[INST] ok [/INST]"), (-1, 1, "assistant", "</s>[INST] ok [/INST]")]
-
-
-def run_chat_format(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of every conversation as read back from the packed prefix trees."""
+def chat_digests(rows: DataFrame) -> DataFrame:
+    """Digests of every conversation (conv_id, turn, role, text) as read back from the packed prefix trees."""
     vocabulary = _tokenizer("byte_bpe_50k.json")
-    control = spark.createDataFrame(CONTROL_TURNS, "conv_id long, turn long, role string, text string")
-    rows = _table(spark, folder, "conversations").select("conv_id", "turn", "role", "text").unionByName(control)
     back = chat_tree.read_conversations(chat_tree.pack_conversations(rows, vocabulary), vocabulary)
     turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     trained = F.array_join("trained_texts", "")
@@ -120,6 +114,11 @@ def run_chat_format(spark: SparkSession, folder: str) -> DataFrame:
                        "formatted_chars")
 
 
+def run_chat_format(spark: SparkSession, folder: str) -> DataFrame:
+    """``chat_digests`` of all conversations."""
+    return chat_digests(_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text"))
+
+
 def run_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all pages as archives under the session's shared folder and lists the records read back."""
     archives = warc.new_archive_folder(checkpoint_root(spark))

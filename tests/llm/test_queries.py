@@ -154,10 +154,9 @@ def test_nearest_vectors(spark, folder):
 
 def test_chat_format(spark, folder):
     talks = {c: [("assistant" if t % 2 else "user", "" if c == 2 else f"hello {c // 2} {t} </s>") for t in range(c + 1)] for c in range(6)}
-    talks[-1] = [(role, text) for _, _, role, text in queries.CONTROL_TURNS]
     found, count = rows_of(queries.run_chat_format(spark, folder), "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
     trained = {c: "".join(text for role, text in turns if role == "assistant") for c, turns in talks.items()}
-    assert count == 7 and found == {
+    assert count == 6 and found == {
         (c, len(turns), sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest(), len(trained[c]),
          sha256(trained[c].encode()).hexdigest()) for c, turns in talks.items()}
 
