@@ -10,8 +10,8 @@ forecast, the measures to forecast (a list written as text, such as
   long-term summary for the days it covers, the raw log's rollup for the
   other days, joined with the job table, so all jobs share
   one scan of each source.
-* ``templated_history`` runs each job's stored template with its parameters
-  bound, over views of the same two sources.
+* ``templated_history`` runs the jobs' stored templates over views of the
+  same two sources, jobs that share a template in one query.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import re
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atmpulse.config import DEFAULT_AS_OF, FINANCIAL_RESPONSE, KNOWN_MEASURES
@@ -37,6 +37,9 @@ from atmpulse.sources.tables import ROLLUP, load_table
 _QUOTED = r"""(?:'[^']*'|"[^"]*")"""
 MEASURE_LIST = rf"^\s*\[\s*{_QUOTED}(?:\s*,\s*{_QUOTED})*\s*\]\s*$"
 
+# A template's :name markers; quoted text and comments match too, so that what looks like a marker there is left alone.
+_MARKER = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|:(\w+)""", re.DOTALL)
+
 HISTORY = "job_id bigint, measure string, ds timestamp_ntz, y double"
 
 logger = logging.getLogger(__name__)
@@ -139,37 +142,69 @@ def template_parameters(job: dict, window: RunWindow, coverage: tuple[int, int]
     }
 
 
+def _long_series(wide: DataFrame, job_id: Column, column_ds: str, measures: list[str]) -> DataFrame:
+    """A template's rows as ``(job_id, measure, ds, y)``, without missing values."""
+    measures = list(dict.fromkeys(measures))
+    named = wide.select(job_id.cast("bigint").alias("job_id"), F.col(f"`{column_ds}`").cast("timestamp_ntz").alias("ds"),
+                        *[F.col(f"`{m}`").cast("double").alias(m) for m in measures])
+    return named.unpivot(["job_id", "ds"], measures, "measure", "y").where("y is not null").select("job_id", "measure", "ds", "y")
+
+
 def templated_series(spark: SparkSession, job: dict, window: RunWindow, coverage: tuple[int, int] = (0, 0)) -> DataFrame:
     """One job's series ``(job_id, measure, ds, y)`` by its template (whose views must exist)."""
     template = job["query"] or ""
     markers = set(re.findall(r":(\w+)", template))
     args = {k: v for k, v in template_parameters(job, window, coverage).items() if k in markers}
-    measures = dict.fromkeys(job["measures"])
-    wide = spark.sql(template, args=args).select(
-        F.lit(job["job_id"]).cast("bigint").alias("job_id"), F.col(f"`{job['column_ds']}`").cast("timestamp_ntz").alias("ds"),
-        *[F.col(f"`{m}`").cast("double").alias(m) for m in measures])
-    return wide.unpivot(["job_id", "ds"], list(measures), "measure", "y").where("y is not null").select("job_id", "measure", "ds", "y")
+    return _long_series(spark.sql(template, args=args), F.lit(job["job_id"]), job["column_ds"], job["measures"])
+
+
+def shared_template_series(jobs: DataFrame, template: str, column_ds: str, measures: list[str], window: RunWindow,
+                           coverage: tuple[int, int] = (0, 0)) -> DataFrame:
+    """The series of all ``jobs``, which share a template, by one query.
+
+    The template becomes a lateral subquery of the job table, its markers for
+    job fields that table's columns, so the plan is the same for any number
+    of jobs. Spark refuses templates that it cannot correlate.
+    """
+    run = template_parameters({}, window, coverage)
+    columns = set(jobs.columns) - set(run)
+    correlated = _MARKER.sub(lambda found: f"_job.`{found[1]}`" if found[1] in columns else found[0], template)
+    used = {found[1] for found in _MARKER.finditer(template)}
+    jobs.createOrReplaceTempView("jobs_of_template")
+    wide = jobs.sparkSession.sql(f"SELECT _job.job_id AS _job_id, _series.* FROM jobs_of_template _job, LATERAL (\n{correlated}\n) _series",
+                                 args={name: value for name, value in run.items() if name in used})
+    return _long_series(wide, F.col("_job_id"), column_ds, measures)
 
 
 def templated_history(job_table: DataFrame, summary: DataFrame, raw: DataFrame, window: RunWindow,
                       coverage: tuple[int, int] = (0, 0)) -> DataFrame:
     """Every active job's series by its stored template, over the views ``summary_30m`` and ``trx_rollup_30m``.
 
-    Each job appends its rows to one table in the shared folder, so no plan
-    grows with the number of jobs. A job whose template fails is logged and
-    gives no rows; the others go on.
+    Jobs with the same template, time column and measures run as one query.
+    If that fails, they run one by one; a job whose template fails then is
+    logged and gives no rows. Each query appends to one table in the shared
+    folder, so no plan grows with the number of jobs or templates.
     """
     spark = summary.sparkSession
     summary.createOrReplaceTempView("summary_30m")
     raw.createOrReplaceTempView("trx_rollup_30m")
     path = stage_path(spark, "templated-history")
     spark.createDataFrame([], HISTORY).write.parquet(path)
-    jobs = job_table.join(active_jobs(job_table).select("job_id", "measures"), "job_id")
-    for row in jobs.toLocalIterator():
+    jobs = materialize(job_table.join(active_jobs(job_table).select("job_id", "measures"), "job_id"), "template-jobs")
+    for shared in jobs.select("query", "column_ds", "measures").distinct().toLocalIterator():
+        alike = jobs.where(F.col("query").eqNullSafe(shared["query"]) & F.col("column_ds").eqNullSafe(shared["column_ds"])
+                           & (F.col("measures") == F.array(*[F.lit(m) for m in shared["measures"]])))
         try:
-            templated_series(spark, row.asDict(), window, coverage).write.mode("append").parquet(path)
+            shared_template_series(alike, shared["query"] or "", shared["column_ds"], shared["measures"], window, coverage).write.mode(
+                "append").parquet(path)
+            continue
         except (PySparkException, Py4JJavaError) as error:
-            logger.warning("template of job %s failed: %s", row["job_id"], error)
+            logger.info("jobs with a common template run one by one: %s", error)
+        for row in alike.toLocalIterator():
+            try:
+                templated_series(spark, row.asDict(), window, coverage).write.mode("append").parquet(path)
+            except (PySparkException, Py4JJavaError) as error:
+                logger.warning("template of job %s failed: %s", row["job_id"], error)
     return spark.read.schema(HISTORY).parquet(path)
 
 
