@@ -15,9 +15,11 @@ input once per nesting level.
 
 from __future__ import annotations
 
+import copy
 import json
-import re
+import sys
 from collections.abc import Iterator
+from json.scanner import py_make_scanner
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,47 +35,21 @@ def _integer(digits: str):
     return int(digits) if len(digits) < 4000 else digits
 
 
-def _loads(text: str):
-    return json.loads(text, object_pairs_hook=lambda pairs: ("obj", pairs), parse_constant=_reject_constant, parse_int=_integer)
-
-
-_TOKEN = re.compile(r'[ \t\n\r]*([{}\[\],:]|"(?:[^"\\]|\\.)*"|[^ \t\n\r{}\[\],:"]+)', re.DOTALL)
-
-
-def _loads_nested(text: str):
-    """As ``_loads``, for documents nested deeper than recursion reaches."""
-    holder: list = []
-    containers, keys, wanted, at = [holder], [], "value", 0
-    text = text.rstrip(" \t\n\r")
-    while at < len(text):
-        match = _TOKEN.match(text, at)
-        if match is None or wanted == "end":
-            raise ValueError("not JSON")
-        token, at, top = match[1], match.end(), containers[-1]
-        in_object = isinstance(top, tuple)
-        if wanted in ("key", "key or end") and token[0] == '"':
-            keys.append(_loads(token))
-            wanted = "colon"
-        elif wanted == "colon" and token == ":":
-            wanted = "value"
-        elif wanted == "next" and token == ",":
-            wanted = "key" if in_object else "value"
-        elif token == ("}" if in_object else "]") and wanted in ("next", "key or end", "value or end"):
-            containers.pop()
-            wanted = "next" if len(containers) > 1 else "end"
-        elif wanted in ("value", "value or end") and token not in ("}", "]", ",", ":"):
-            value = {"{": ("obj", []), "[": []}[token] if token in ("{", "[") else _loads(token)
-            (top[1] if in_object else top).append((keys.pop(), value) if in_object else value)
-            if token in ("{", "["):
-                containers.append(value)
-                wanted = "key or end" if token == "{" else "value or end"
-            else:
-                wanted = "next" if len(containers) > 1 else "end"
-        else:
-            raise ValueError("not JSON")
-    if wanted != "end":
-        raise ValueError("not JSON")
-    return holder[0]
+_DECODER = json.JSONDecoder(object_pairs_hook=lambda pairs: ("obj", pairs), parse_constant=_reject_constant, parse_int=_integer)
+# The same decoder with the standard library's scanner in Python, whose depth only the interpreter's limit bounds.
+_DEEP_DECODER = copy.copy(_DECODER)
+_DEEP_DECODER.scan_once = py_make_scanner(_DEEP_DECODER)
+
+
+def _decode_nested(text: str):
+    """The parsed ``text``, for documents nested deeper than the compiled scanner reaches."""
+    usual = sys.getrecursionlimit()
+    # A level takes two calls.
+    sys.setrecursionlimit(usual + 2 * (text.count("[") + text.count("{")))
+    try:
+        return _DEEP_DECODER.decode(text)
+    finally:
+        sys.setrecursionlimit(usual)
 
 
 def parse_document(text: str | None):
@@ -86,9 +62,9 @@ def parse_document(text: str | None):
         return None
     try:
         try:
-            return ("ok", _loads(text))
+            return ("ok", _DECODER.decode(text))
         except RecursionError:
-            return ("ok", _loads_nested(text))
+            return ("ok", _decode_nested(text))
     except ValueError:
         return None
 
