@@ -226,14 +226,18 @@ def fit_series(epoch_s: np.ndarray, y: np.ndarray, most_changepoints: int = N_CH
     places = np.round(np.arange(1, n_cp + 1) * last / max(n_cp, 1)).astype(int)
     changepoints = (epoch_s[places] - t0) / span
     X, scaled = design(epoch_s, t0, span, changepoints, daily, weekly), y / y_scale
+    return out | solved(X.T @ X, X.T @ scaled, float(scaled @ scaled), n, changepoints, daily, weekly)
+
+
+def solved(xtx: np.ndarray, xty: np.ndarray, yty: float, n: int, changepoints: np.ndarray, daily: int, weekly: int) -> dict:
+    """Status, changepoints, coefficients and noise level from the moments of one series."""
     try:
-        coef, sigma, settled = solve_map(X.T @ X, X.T @ scaled, float(scaled @ scaled), n, n_cp, daily, weekly)
+        coef, sigma, settled = solve_map(xtx, xty, yty, n, len(changepoints), daily, weekly)
     except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-        return out | {"status": "failed"}
+        return {"status": "failed"}
     if not np.all(np.isfinite(coef)):
-        return out | {"status": "failed"}
-    return out | {"status": "ok" if settled else "not_converged", "changepoints": changepoints.tolist(),
-                  "coef": coef.tolist(), "sigma": sigma}
+        return {"status": "failed"}
+    return {"status": "ok" if settled else "not_converged", "changepoints": changepoints.tolist(), "coef": coef.tolist(), "sigma": sigma}
 
 
 def predict(coef: np.ndarray, epoch_s: np.ndarray, t0: float, span: float, cps: np.ndarray,
