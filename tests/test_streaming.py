@@ -151,3 +151,27 @@ def test_backtest_scores_match_a_direct_computation(spark):
         assert abs(r["mae"] - err.mean()) < 1e-6 * max(1.0, err.mean())
         if g["y"].sum() != 0:
             assert abs(r["wape"] - err.sum() / g["y"].sum()) < 1e-6
+
+
+def test_failure_spikes_compute_each_micro_batch_once(spark):
+    """Half hours that qualify and half hours that do not come from one pass over the stream's state."""
+    base = os.path.join(checkpoint_root(spark), "tests", f"stream-{uuid.uuid4().hex[:8]}")
+    codes = [("WD", "00"), ("WD", "Q1"), ("TRF", "00"), ("TRF", "00")]
+    rows = [(i, fitur, code) for i, (fitur, code) in enumerate(codes)]
+    moment = F.lit("2026-02-03 10:05:00").cast("timestamp_ntz")
+    (spark.createDataFrame(rows, "trx_id long, fitur string, responcode string")
+          .select("*", F.lit(210).alias("isocode"), moment.alias("tanggal"), moment.alias("ingested_at"))
+          .coalesce(1).write.parquet(base + "/landing"))
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(fitur):
+        seen.add(1)
+        return fitur
+
+    counts = S._rate_counts(S.read_transaction_stream(spark, base + "/landing"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(S, "_rate_counts", lambda stream: counts.withColumn("fitur", counted("fitur")))
+        S.run_until_caught_up(S.start_failure_spikes(counts, base + "/kept", base + "/ck", min_volume=2, min_share=0.5))
+    assert [r["fitur"] for r in spark.read.parquet(base + "/kept").collect()] == ["WD"]
+    assert seen.value == 2
