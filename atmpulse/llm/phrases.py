@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atmpulse.llm.hash_filter import HashFilter, broadcast_filter
-from atmpulse.llm.vocabulary import BoundedCache
 from atmpulse.session import materialize
 
 LONGEST_PHRASE = 4
@@ -38,7 +37,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 NORMAL_BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + 10 * BREAK)
 NO_LANGUAGE = "und"
 
-_word_hash = BoundedCache(xxhash.xxh64_intdigest)
+_hash = xxhash.xxh64_intdigest
 
 
 def _blocks(texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray]]:
@@ -60,7 +59,7 @@ def _cut(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray]]:
         end = data.find(BREAK, at + BLOCK_BYTES)
         end = len(data) if end < 0 else end
         words = data[at:end].replace(BREAK, b" " + BREAK + b" ").split()
-        yield words, np.fromiter(map(_word_hash.__getitem__, words), np.uint64, len(words))
+        yield words, np.fromiter(map(_hash, words), np.uint64, len(words))
         at = end
 
 
@@ -68,12 +67,12 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, np.uint64, pa.Arr
     """Each language of a batch, its hash and its texts."""
     languages = batch["language"].dictionary_encode()
     for number, language in enumerate(languages.dictionary.to_pylist()):
-        yield language, np.uint64(xxhash.xxh64_intdigest(language)), batch["text"].filter(pc.equal(languages.indices, number))
+        yield language, np.uint64(_hash(language)), batch["text"].filter(pc.equal(languages.indices, number))
 
 
 def _grams(hashes: np.ndarray, language: np.uint64, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For 1 to ``longest`` words: the hash of the phrase at each position, and whether one stands there."""
-    whole = hashes != np.uint64(_word_hash[BREAK])
+    whole = hashes != np.uint64(_hash(BREAK))
     rolled, inside = hashes + language, whole
     for size in range(1, longest + 1):
         if size > 1:

@@ -1,6 +1,7 @@
 """Phrases compared with a plain count over all texts."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -64,3 +65,13 @@ def test_ties_limits_and_empty_tables(spark):
     found = phrases.collocations(docs, "text", "lang", 2, best=2).orderBy("rank").collect()
     assert [(row["rank"], row["phrase"]) for row in found] == [(1, "a b"), (2, "c d")]
     assert phrases.collocations(docs.limit(0), "text", "lang", 2).count() == 0
+
+
+def test_words_are_not_kept_once_counted():
+    texts = pa.array([" ".join(f"word{i}" for i in range(start, start + 1000)) for start in range(0, 100_000, 1000)], pa.string()).cast(pa.binary())
+    tracemalloc.start()
+    try:
+        assert sum(len(words) for words, _ in phrases._blocks(texts)) == 100_000 + 99  # with the breaks between texts
+        assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    finally:
+        tracemalloc.stop()
